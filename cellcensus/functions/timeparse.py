@@ -64,7 +64,7 @@ def to_utc_timestamp_column(c: Column, data_type: str) -> Column:
 
 def parse_plan_date(text: Column) -> Column:
     """Parse a plan date: an ISO date, a trailing time part ignored; other text gives null."""
-    return F.try_to_date(F.regexp_extract(text, PLAN_DATE, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(F.regexp_extract(text, PLAN_DATE, 1), "yyyy-MM-dd")
 
 
 def to_plan_date_column(c: Column, data_type: str) -> Column:
