@@ -47,26 +47,12 @@ def read_parquet_tree(spark: SparkSession, path: str, schema: T.StructType | Non
         raise
 
 
-def read_delivery_day(spark: SparkSession, root: str, day: dt.date, schema: T.StructType) -> DataFrame:
-    """Read one day's delivery directory only; an absent or empty day is an empty table.
+def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+    """Read every delivery of a dataset: a partitioned directory or one table with delivery columns.
 
-    The delivery columns come from the directory name, since a recursive read
-    does not infer partitions.
+    Only ``*.parquet`` files are read, at any depth below a day's directory.
     """
-    file_schema = T.StructType([f for f in schema.fields if f.name not in DELIVERY_COLUMNS])
-    df = read_parquet_tree(spark, day_directory(root, day), file_schema)
-    present = [c for c in file_schema.fieldNames() if c in df.columns]
-    return df.select(
-        *present,
-        F.lit(day.year).alias("year"),
-        F.lit(day.month).alias("month"),
-        F.lit(day.day).alias("day"),
-    )
-
-
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
-    """Read every delivery of a dataset: a partitioned directory or one table with delivery columns."""
-    return spark.read.parquet(source)
+    return spark.read.option("pathGlobFilter", "*.parquet").parquet(source)
 
 
 def on_day(day: dt.date) -> Column:
