@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from cellcensus.functions.projection import laea_3035, laea_3035_inverse
 from cellcensus.schemas import UNIT_SRID
 
 POLYGON_COORDS = "array<array<array<double>>>"
@@ -88,3 +89,35 @@ def vertex_count(parts: Column) -> Column:
         F.lit(0),
         lambda acc, part: acc + F.aggregate(part, F.lit(0), lambda a2, ring: a2 + F.size(ring)),
     )
+
+
+def map_vertices(parts: Column, fn) -> Column:
+    """Apply ``fn(x, y) -> (x2, y2)`` to every vertex; parts with any null result become null."""
+    mapped = F.transform(
+        parts,
+        lambda part: F.transform(
+            part,
+            lambda ring: F.transform(
+                ring, lambda v: F.struct(*[c.alias(n) for c, n in zip(fn(v["x"], v["y"]), ("x", "y"))])
+            ),
+        ),
+    )
+    complete = F.forall(
+        mapped,
+        lambda part: F.forall(part, lambda ring: F.forall(ring, lambda v: v["x"].isNotNull() & v["y"].isNotNull())),
+    )
+    return F.when(complete, mapped)
+
+
+def project_parts_to_3035(parts: Column) -> Column:
+    """Project parts whose vertices are WGS84 longitude (x) and latitude (y) to EPSG:3035."""
+    return map_vertices(parts, lambda lon, lat: laea_3035(lat, lon))
+
+
+def unproject_parts_to_wgs84(parts: Column) -> Column:
+    """EPSG:3035 parts as WGS84 longitude (x) and latitude (y)."""
+    def to_lon_lat(x, y):
+        lat, lon = laea_3035_inverse(x, y)
+        return lon, lat
+
+    return map_vertices(parts, to_lon_lat)

@@ -93,3 +93,43 @@ def laea_3035(lat: Column, lon: Column) -> tuple[Column, Column]:
         F.lit(_COS_B0) * F.sin(beta) - F.lit(_SIN_B0) * F.cos(beta) * F.cos(dl)
     )
     return F.when(ok, x), F.when(ok, y)
+
+
+# Series coefficients of the authalic-to-geodetic latitude conversion (Snyder eq. 3-18).
+_E4 = _E2 * _E2
+_E6 = _E4 * _E2
+_A2 = _E2 / 3.0 + 31.0 * _E4 / 180.0 + 517.0 * _E6 / 5040.0
+_A4 = 23.0 * _E4 / 360.0 + 251.0 * _E6 / 3780.0
+_A6 = 761.0 * _E6 / 45360.0
+
+
+def unproject_point(x: float, y: float) -> tuple[float, float]:
+    """Latitude and longitude in degrees of an EPSG:3035 point, in plain Python."""
+    dx, dy = x - FALSE_EASTING, y - FALSE_NORTHING
+    rho = math.hypot(dx / _D, _D * dy)
+    if rho == 0.0:
+        return ORIGIN_LAT_DEG, ORIGIN_LON_DEG
+    c = 2.0 * math.asin(min(1.0, rho / (2.0 * _RQ)))
+    beta = math.asin(max(-1.0, min(1.0, math.cos(c) * _SIN_B0 + _D * dy * math.sin(c) * _COS_B0 / rho)))
+    lam = math.atan2(dx * math.sin(c), _D * rho * _COS_B0 * math.cos(c) - _D * _D * dy * _SIN_B0 * math.sin(c))
+    phi = beta + _A2 * math.sin(2 * beta) + _A4 * math.sin(4 * beta) + _A6 * math.sin(6 * beta)
+    return math.degrees(phi), ORIGIN_LON_DEG + math.degrees(lam)
+
+
+def laea_3035_inverse(x: Column, y: Column) -> tuple[Column, Column]:
+    """Latitude and longitude columns in degrees for EPSG:3035 easting and northing."""
+    dx = x - F.lit(FALSE_EASTING)
+    dy = y - F.lit(FALSE_NORTHING)
+    rho = F.sqrt((dx / F.lit(_D)) ** 2 + (F.lit(_D) * dy) ** 2)
+    c = F.lit(2.0) * F.asin(F.least(rho / F.lit(2.0 * _RQ), F.lit(1.0)))
+    s = F.cos(c) * F.lit(_SIN_B0) + F.lit(_D) * dy * F.sin(c) * F.lit(_COS_B0) / rho
+    beta = F.asin(F.least(F.greatest(s, F.lit(-1.0)), F.lit(1.0)))
+    lam = F.atan2(
+        dx * F.sin(c),
+        F.lit(_D) * rho * F.lit(_COS_B0) * F.cos(c) - F.lit(_D * _D) * dy * F.lit(_SIN_B0) * F.sin(c),
+    )
+    phi = beta + F.lit(_A2) * F.sin(2 * beta) + F.lit(_A4) * F.sin(4 * beta) + F.lit(_A6) * F.sin(6 * beta)
+    at_origin = rho == F.lit(0.0)
+    lat = F.when(at_origin, F.lit(ORIGIN_LAT_DEG)).otherwise(F.degrees(phi))
+    lon = F.when(at_origin, F.lit(ORIGIN_LON_DEG)).otherwise(F.lit(ORIGIN_LON_DEG) + F.degrees(lam))
+    return lat, lon

@@ -18,9 +18,32 @@ from pyspark.sql import functions as F
 from cellcensus.functions.timeparse import hour_of
 from cellcensus.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, materialize
 
-# Relative standard deviation for approximate distinct counts. At 1% the
-# estimate of every group lies within 5% of the exact count with near certainty.
+# Relative standard deviation for approximate distinct counts, and the estimate
+# below which a group is counted exactly instead. HyperLogLog++ loses a whole
+# element when two share a register, which is more than 5% of a group of fewer
+# than 20; above 100 the 1% deviation keeps every group well within 5%.
 APPROX_RSD = 0.01
+EXACT_BELOW = 100
+
+
+def approx_distinct_by(
+    df: DataFrame, keys: list[str], value: str, alias: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW
+) -> DataFrame:
+    """Distinct ``value`` per group: a HyperLogLog++ estimate, exact for small groups.
+
+    One aggregate of fixed-size sketches estimates every group; groups whose
+    estimate is below ``exact_below`` are then counted exactly over just their
+    rows (a semi-join on the small groups' keys), so the relative error bound
+    holds for small groups too.
+    """
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(alias))
+    small = est.where(F.col(alias) < exact_below).select(*keys)
+    exact = (
+        df.join(small, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(F.count_distinct(value).alias(alias))
+    )
+    return est.where(F.col(alias) >= exact_below).unionByName(exact)
 
 
 def events_per_hour(events: DataFrame) -> DataFrame:
@@ -38,10 +61,9 @@ def users_per_hour(events: DataFrame) -> DataFrame:
 
 
 def approx_users_per_hour(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``hour, user_count`` estimated with HyperLogLog++; one shuffle of fixed-size sketches."""
-    return events.groupBy(hour_of(F.col("timestamp")).alias("hour")).agg(
-        F.approx_count_distinct("user_id", rsd).alias("user_count")
-    )
+    """``hour, user_count`` estimated within 5%: sketches per hour, exact for small hours."""
+    hours = events.select(hour_of(F.col("timestamp")).alias("hour"), "user_id")
+    return approx_distinct_by(hours, ["hour"], "user_id", "user_count", rsd)
 
 
 def locations_per_user(events: DataFrame) -> DataFrame:
@@ -118,10 +140,8 @@ def unique_users_per_unit(located: DataFrame) -> DataFrame:
 
 
 def approx_unique_users_per_unit(located: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``lau_id, lau_name, date, unique_user_count`` estimated with HyperLogLog++."""
-    return located.groupBy("lau_id", "lau_name", "date").agg(
-        F.approx_count_distinct("user_id", rsd).alias("unique_user_count")
-    )
+    """``lau_id, lau_name, date, unique_user_count`` estimated within 5%, exact for small groups."""
+    return approx_distinct_by(located, ["lau_id", "lau_name", "date"], "user_id", "unique_user_count", rsd)
 
 
 def unit_counts_on_date(counts: DataFrame, day: dt.date) -> DataFrame:

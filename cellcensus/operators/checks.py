@@ -13,7 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcensus.functions.geometry import AREAL_TYPES, make_geometry, parse_parts, rings_closed
+from cellcensus.functions.geometry import (
+    AREAL_TYPES,
+    make_geometry,
+    parse_parts,
+    project_parts_to_3035,
+    rings_closed,
+)
 from cellcensus.operators.prepare import normalize_cells, normalize_events, prepare_units
 from cellcensus.schemas import (
     CELL_ID_MAX,
@@ -22,6 +28,8 @@ from cellcensus.schemas import (
     EVENTS_TABLE,
     LAU_ID_MAX,
     LAU_NAME_MAX,
+    POINT_SRID,
+    UNIT_SRID,
 )
 from cellcensus.sources.deliveries import delivery_day_column
 
@@ -160,15 +168,25 @@ def validate_cells(day_cells: DataFrame, stored_cells: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- units
 
 
-def validate_units(features: DataFrame, country_code: str = DEFAULT_COUNTRY) -> DataFrame:
+def validate_units(
+    features: DataFrame, country_code: str = DEFAULT_COUNTRY, source_srid: int = UNIT_SRID
+) -> DataFrame:
     """Features of one country with reasons and the parsed geometry.
 
     Returns ``lau_id, country_code, lau_name, geometry_type, geometry, reasons``.
     A null geometry is accepted; a geometry that is not a Polygon or
     MultiPolygon, or whose coordinates do not parse at that depth, is not.
+    Boundaries declared in WGS84 (``source_srid=4326``, longitude first) have
+    every vertex projected to EPSG:3035 before the checks; a vertex outside the
+    valid range makes the geometry not areal.
     """
+    if source_srid not in (UNIT_SRID, POINT_SRID):
+        raise ValueError(f"boundaries must be in EPSG:{UNIT_SRID} or EPSG:{POINT_SRID}")
     units = prepare_units(features, country_code)
-    parsed = units.withColumn("_parts", parse_parts(F.col("geometry_type"), F.col("coordinates")))
+    parts = parse_parts(F.col("geometry_type"), F.col("coordinates"))
+    if source_srid == POINT_SRID:
+        parts = project_parts_to_3035(parts)
+    parsed = units.withColumn("_parts", parts)
     ids = (
         parsed.where(F.col("lau_id").isNotNull())
         .groupBy("lau_id")
@@ -198,10 +216,12 @@ def validate_units(features: DataFrame, country_code: str = DEFAULT_COUNTRY) ->
     )
 
 
-def accepted_units(features: DataFrame, country_code: str = DEFAULT_COUNTRY) -> DataFrame:
+def accepted_units(
+    features: DataFrame, country_code: str = DEFAULT_COUNTRY, source_srid: int = UNIT_SRID
+) -> DataFrame:
     """The unit table: ``lau_id, country_code, lau_name, geometry`` for accepted features."""
     return (
-        validate_units(features, country_code)
+        validate_units(features, country_code, source_srid)
         .where(F.size("reasons") == 0)
         .select("lau_id", "country_code", "lau_name", "geometry")
     )

@@ -28,8 +28,8 @@ from cellcensus.operators.prepare import (
     normalize_events,
 )
 from cellcensus.functions import geometry as G
-from cellcensus.schemas import DEFAULT_COUNTRY, RAW_EVENTS
-from cellcensus.sources.deliveries import delivery_days, on_day, scan_day
+from cellcensus.schemas import DEFAULT_COUNTRY, RAW_CELLS, RAW_EVENTS
+from cellcensus.sources.deliveries import delivery_day_column, delivery_days, on_day, scan_day
 
 # ---------------------------------------------------------------- parameters
 
@@ -382,3 +382,27 @@ def prepare_daily_tables(spark: SparkSession, base_dir: str, day: dt.date | None
     )
 
 
+
+
+def object_store_day_scan(
+    spark: SparkSession,
+    base_dir: str,
+    day: dt.date | None = None,
+    store_options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Rows per dataset for one delivery day read through the object-store reader path.
+
+    ``base_dir`` may be an ``s3a://bucket/prefix`` URI; ``store_options`` (see
+    ``object_store_options``) carry the endpoint, region, keys and path-style
+    access to the reader of this scan only.
+    """
+    d = first_delivery_day(spark, base_dir) if day is None else day
+    w = Warehouse(base_dir)
+    events = scan_day(spark, w.path("raw_events"), d, RAW_EVENTS, store_options)
+    cells = scan_day(spark, w.path("raw_cells"), d, RAW_CELLS, store_options)
+    return (
+        events.select(F.lit("raw_events").alias("dataset"), delivery_day_column().alias("delivery_day"))
+        .unionByName(cells.select(F.lit("raw_cells").alias("dataset"), delivery_day_column().alias("delivery_day")))
+        .groupBy("dataset", "delivery_day")
+        .agg(F.count(F.lit(1)).alias("row_count"))
+    )

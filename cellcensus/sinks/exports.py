@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cellcensus.functions.geometry import unproject_parts_to_wgs84
 from cellcensus.functions.wkb import geometry_coords, to_wkb
 
 ID_FORMATS = ("utf8", "hex")
@@ -79,11 +80,18 @@ def units_wkb(units: DataFrame, big_endian: bool = False, srid: int | None = Non
     return units.select("lau_id", "lau_name", to_wkb(F.col("geometry"), big_endian, srid).alias("geometry_wkb"))
 
 
-def feature_json(unit_map: DataFrame) -> DataFrame:
-    """One GeoJSON Feature per unit, as JSON text in column ``feature``."""
+def feature_json(unit_map: DataFrame, wgs84: bool = True) -> DataFrame:
+    """One GeoJSON Feature per unit, as JSON text in column ``feature``.
+
+    With ``wgs84`` (the GeoJSON standard, RFC 7946) vertices are longitude and
+    latitude; otherwise they stay EPSG:3035 metres.
+    """
+    g = F.col("geometry")
+    if wgs84:
+        g = F.struct(g["srid"].alias("srid"), unproject_parts_to_wgs84(g["parts"]).alias("parts"))
     geometry = F.when(
         F.col("geometry").isNotNull(),
-        F.struct(F.lit("MultiPolygon").alias("type"), geometry_coords(F.col("geometry")).alias("coordinates")),
+        F.struct(F.lit("MultiPolygon").alias("type"), geometry_coords(g).alias("coordinates")),
     )
     feature = F.struct(
         F.lit("Feature").alias("type"),
@@ -94,19 +102,22 @@ def feature_json(unit_map: DataFrame) -> DataFrame:
     return unit_map.select("lau_id", F.to_json(feature, {"ignoreNullFields": "false"}).alias("feature"))
 
 
-def write_feature_collection(unit_map: DataFrame, path: str, crs_name: str = "urn:ogc:def:crs:EPSG::3035") -> str:
+def write_feature_collection(unit_map: DataFrame, path: str, wgs84: bool = True) -> str:
     """Write a unit map dataset as one GeoJSON FeatureCollection file, features in ``lau_id`` order.
 
+    By default coordinates are WGS84 longitude and latitude, as RFC 7946
+    requires; with ``wgs84=False`` they stay EPSG:3035 metres and the
+    collection names that CRS.
+
     Features are serialized in parallel; the single output file is then
     written by one task that streams them between the collection's header and
     footer, with a comma before every feature but the first.
     """
     spark = unit_map.sparkSession
-    feats = feature_json(unit_map)
+    feats = feature_json(unit_map, wgs84)
     first = feats.agg(F.min("lau_id").alias("m")).first()["m"]
-    head = (
-        '{"type":"FeatureCollection","crs":{"type":"name","properties":{"name":"%s"}},"features":[' % crs_name
-    )
+    crs = "" if wgs84 else '"crs":{"type":"name","properties":{"name":"urn:ogc:def:crs:EPSG::3035"}},'
+    head = '{"type":"FeatureCollection",%s"features":[' % crs
     body = feats.select(
         F.lit(1).alias("k"),
         "lau_id",

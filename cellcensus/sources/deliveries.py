@@ -29,14 +29,17 @@ def is_missing_path(exc: AnalysisException) -> bool:
     return cond == "PATH_NOT_FOUND" or "Path does not exist" in str(exc)
 
 
-def read_parquet_tree(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_parquet_tree(
+    spark: SparkSession, path: str, schema: T.StructType | None = None, options: dict[str, str] | None = None
+) -> DataFrame:
     """Read every Parquet file under a path, at any depth, as one table.
 
     Files that do not end in ``.parquet`` are ignored. An absent path, or one
     that holds no Parquet file, reads as an empty table of ``schema``; other
     errors propagate.
     """
-    reader = spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.parquet")
+    reader = spark.read.options(**(options or {})).option("recursiveFileLookup", "true")
+    reader = reader.option("pathGlobFilter", "*.parquet")
     if schema is not None:
         reader = reader.schema(schema)
     try:
@@ -47,12 +50,12 @@ def read_parquet_tree(spark: SparkSession, path: str, schema: T.StructType | Non
         raise
 
 
-def read_deliveries(spark: SparkSession, source: str) -> DataFrame:
+def read_deliveries(spark: SparkSession, source: str, options: dict[str, str] | None = None) -> DataFrame:
     """Read every delivery of a dataset: a partitioned directory or one table with delivery columns.
 
     Only ``*.parquet`` files are read, at any depth below a day's directory.
     """
-    return spark.read.option("pathGlobFilter", "*.parquet").parquet(source)
+    return spark.read.options(**(options or {})).option("pathGlobFilter", "*.parquet").parquet(source)
 
 
 def on_day(day: dt.date) -> Column:
@@ -65,21 +68,29 @@ def delivery_day_column() -> Column:
     return F.make_date(F.col("year"), F.col("month"), F.col("day"))
 
 
-def scan_day(spark: SparkSession, source: str, day: dt.date, schema: T.StructType) -> DataFrame:
+def scan_day(
+    spark: SparkSession,
+    source: str,
+    day: dt.date,
+    schema: T.StructType,
+    options: dict[str, str] | None = None,
+) -> DataFrame:
     """Rows delivered on one day, and nothing from other days.
 
     With directory deliveries only ``year=Y/month=M/day=D`` is listed and read.
     When the source is one table, the day filter is pushed to the scan.
+    ``options`` go to the reader, for example the file-system settings of
+    ``object_store_options``.
     """
     try:
-        return read_parquet_tree(spark, day_directory(source, day), None).transform(
+        return read_parquet_tree(spark, day_directory(source, day), None, options).transform(
             lambda df: _with_day_columns(df, schema, day)
         )
     except AnalysisException as exc:
         if not (is_missing_path(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc)):
             raise
     try:
-        table = read_deliveries(spark, source)
+        table = read_deliveries(spark, source, options)
     except AnalysisException as exc:
         if is_missing_path(exc):
             return spark.createDataFrame([], schema)
@@ -131,3 +142,22 @@ def s3a_options(
     if region:
         opts["spark.hadoop.fs.s3a.endpoint.region"] = region
     return opts
+
+
+def object_store_options(
+    endpoint_url: str,
+    access_key: str,
+    secret_key: str,
+    region: str | None = None,
+    path_style: bool = True,
+) -> dict[str, str]:
+    """S3A settings as per-read options (``fs.s3a.*``), which Spark hands to the file system.
+
+    Unlike session settings they apply to one read, so deliveries from several
+    stores can be read in one session.
+    """
+    prefix = "spark.hadoop."
+    return {
+        k[len(prefix):]: v
+        for k, v in s3a_options(endpoint_url, access_key, secret_key, region, path_style).items()
+    }
