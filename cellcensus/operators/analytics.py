@@ -84,7 +84,8 @@ def location_count_histogram(locations: DataFrame) -> DataFrame:
 
 def events_with_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     """Every event whose cell is in the plan, with the cell's position; plan dates ignored."""
-    positions = cells.select("cell_id", "latitude", "longitude")
+    positions = materialize(cells.select("cell_id", "latitude", "longitude"))
+    positions = broadcast_if_small(positions, F.octet_length("cell_id") + F.lit(32))
     return events.join(positions, "cell_id", "inner").select(
         "id", "user_id", "cell_id", "timestamp", "date", "latitude", "longitude"
     )
@@ -93,6 +94,7 @@ def events_with_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
 def events_at_unknown_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     """Per event date: all events, events at cells missing from the plan, and distinct such cells."""
     known = cells.select("cell_id").distinct().withColumn("_known", F.lit(True))
+    known = broadcast_if_small(materialize(known), F.octet_length("cell_id") + F.lit(16))
     flagged = events.select("date", "cell_id").join(known, "cell_id", "left")
     unknown = F.col("_known").isNull()
     return flagged.groupBy("date").agg(
@@ -103,10 +105,11 @@ def events_at_unknown_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _lookup_width():
-    return (
-        F.octet_length("cell_id") + F.coalesce(F.octet_length("lau_id"), F.lit(0))
-        + F.coalesce(F.octet_length("lau_name"), F.lit(0)) + F.lit(32)
-    )
+    return F.octet_length("cell_id") + F.coalesce(F.octet_length("lau_id"), F.lit(0)) + F.lit(32)
+
+
+def _names_width():
+    return F.coalesce(F.octet_length("lau_id"), F.lit(0)) + F.coalesce(F.octet_length("lau_name"), F.lit(0)) + F.lit(32)
 
 
 def events_in_units(
@@ -114,34 +117,44 @@ def events_in_units(
     cell_units: DataFrame,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
-    """``lau_id, lau_name, date, user_id`` for events at cells inside units.
+    """``lau_id, date, user_id`` for events at cells inside units.
 
-    ``cell_units`` is the cell-to-unit lookup (``cell_id, lau_id, lau_name``).
-    It is derived from the cell plan, so it is materialized once in the shared
+    ``cell_units`` is the cell-to-unit lookup (``cell_id, lau_id``). It is
+    derived from the cell plan, so it is materialized once in the shared
     checkpoint folder and measured: within the bound it is broadcast and the
     event table is never shuffled for the join. Beyond it, events are first
     reduced to distinct (cell, date, user) rows, which shrinks the shuffle and
     bounds what a busy cell contributes, and the join is left to a shuffled
     join that adaptive execution may split when a cell is skewed.
     """
-    lookup = materialize(cell_units.select("cell_id", "lau_id", "lau_name"))
+    lookup = materialize(cell_units.select("cell_id", "lau_id"))
     side = broadcast_if_small(lookup, _lookup_width(), max_broadcast_bytes)
     slim = events.select("cell_id", "date", "user_id")
     if side is lookup:
         slim = slim.distinct()
-    return slim.join(side, "cell_id").select("lau_id", "lau_name", "date", "user_id")
+    return slim.join(side, "cell_id").select("lau_id", "date", "user_id")
 
 
-def unique_users_per_unit(located: DataFrame) -> DataFrame:
-    """``lau_id, lau_name, date, unique_user_count`` from ``events_in_units`` rows."""
-    return located.groupBy("lau_id", "lau_name", "date").agg(
-        F.count_distinct("user_id").alias("unique_user_count")
-    )
-
+def unit_user_counts(
+    events: DataFrame,
+    cell_units: DataFrame,
+    approx: bool = False,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+) -> DataFrame:
+    """``lau_id, lau_name, date, unique_user_count``: distinct users per unit and event date.
 
-def approx_unique_users_per_unit(located: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``lau_id, lau_name, date, unique_user_count`` estimated within 5%, exact for small groups."""
-    return approx_distinct_by(located, ["lau_id", "lau_name", "date"], "user_id", "unique_user_count", rsd)
+    A user counts once in each unit visited. Shuffles carry only the unit id;
+    names are attached to the small result from the lookup's distinct units.
+    With ``approx`` the counts are estimated within 5% (see ``approx_distinct_by``).
+    """
+    located = events_in_units(events, cell_units, max_broadcast_bytes)
+    if approx:
+        counts = approx_distinct_by(located, ["lau_id", "date"], "user_id", "unique_user_count")
+    else:
+        counts = located.groupBy("lau_id", "date").agg(F.count_distinct("user_id").alias("unique_user_count"))
+    names = cell_units.select("lau_id", "lau_name").distinct()
+    names = broadcast_if_small(materialize(names), _names_width(), max_broadcast_bytes)
+    return counts.join(names, "lau_id").select("lau_id", "lau_name", "date", "unique_user_count")
 
 
 def unit_counts_on_date(counts: DataFrame, day: dt.date) -> DataFrame:

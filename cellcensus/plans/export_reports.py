@@ -58,7 +58,7 @@ def export_unit_users_json(spark: SparkSession, base_dir: str, day: dt.date | st
     """One date's distinct users per unit as JSON lines, by ``lau_id``."""
     d = R.latest_event_date(spark, base_dir) if day is None else date_param(day)
     events = Warehouse(base_dir).stored_events(spark).where(F.col("date") == F.lit(d))
-    counts = A.unique_users_per_unit(A.events_in_units(events, R.stored_cell_units(spark, base_dir)))
+    counts = A.unit_user_counts(events, R.stored_cell_units(spark, base_dir))
     path = X.write_json_lines(X.unit_users_records(counts), scratch_path(spark, "unit-users-json"), ["lau_id"])
     schema = T.StructType(
         [

@@ -101,14 +101,14 @@ def location_count_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unique_users_per_admin_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct users per unit and event date, by unit then date."""
-    located = A.events_in_units(Warehouse(base_dir).stored_events(spark), stored_cell_units(spark, base_dir))
-    return A.unique_users_per_unit(located).orderBy("lau_id", "date")
+    events = Warehouse(base_dir).stored_events(spark)
+    return A.unit_user_counts(events, stored_cell_units(spark, base_dir)).orderBy("lau_id", "date")
 
 
 def approx_unique_users_per_admin_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct users per unit and event date (within 5%)."""
-    located = A.events_in_units(Warehouse(base_dir).stored_events(spark), stored_cell_units(spark, base_dir))
-    return A.approx_unique_users_per_unit(located).orderBy("lau_id", "date")
+    events = Warehouse(base_dir).stored_events(spark)
+    return A.unit_user_counts(events, stored_cell_units(spark, base_dir), approx=True).orderBy("lau_id", "date")
 
 
 def events_with_cells(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -140,9 +140,7 @@ def publish_views(spark: SparkSession, base_dir: str) -> list[str]:
         "events_per_hour": A.events_per_hour(events),
         "users_per_hour": A.users_per_hour(events),
         "locations_per_user": A.locations_per_user(events),
-        "unique_users_per_admin_unit": A.unique_users_per_unit(
-            A.events_in_units(events, stored_cell_units(spark, base_dir))
-        ),
+        "unique_users_per_admin_unit": A.unit_user_counts(events, stored_cell_units(spark, base_dir)),
     }
     for name, df in views.items():
         df.createOrReplaceTempView(name)
@@ -172,14 +170,14 @@ def unit_map_dataset(spark: SparkSession, base_dir: str, day: dt.date | str | No
     d = latest_event_date(spark, base_dir) if day is None else date_param(day)
     w = Warehouse(base_dir)
     events = w.stored_events(spark).where(F.col("date") == F.lit(d))
-    counts = A.unique_users_per_unit(A.events_in_units(events, stored_cell_units(spark, base_dir)))
+    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir))
     return A.unit_map(stored_units(spark, base_dir), counts)
 
 
 def unit_map_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled distinct users for every unit and every date with stored events."""
     events = Warehouse(base_dir).stored_events(spark)
-    counts = A.unique_users_per_unit(A.events_in_units(events, stored_cell_units(spark, base_dir)))
+    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir))
     return A.unit_map_all_days(stored_units(spark, base_dir), counts, A.event_dates(events))
 
 
@@ -334,8 +332,8 @@ def daily_unit_users_from_raw_day(spark: SparkSession, base_dir: str, day: dt.da
     """Distinct users per unit and event date for the events delivered on one day."""
     d = first_delivery_day(spark, base_dir) if day is None else day
     raw = Warehouse(base_dir).raw_events(spark).where(on_day(d))
-    located = A.events_in_units(C.accepted_events(raw), stored_cell_units(spark, base_dir))
-    return A.unique_users_per_unit(located).orderBy("lau_id", "date")
+    counts = A.unit_user_counts(C.accepted_events(raw), stored_cell_units(spark, base_dir))
+    return counts.orderBy("lau_id", "date")
 
 
 def window_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -362,7 +360,7 @@ def raw_unique_users_per_admin_unit(spark: SparkSession, base_dir: str) -> DataF
     """Distinct users per unit and day after loading every delivery day onto the stored tables."""
     events, cells = window_tables(spark, base_dir)
     lookup = S.cells_in_units(cells, stored_units(spark, base_dir))
-    return A.unique_users_per_unit(A.events_in_units(events, lookup)).orderBy("lau_id", "date")
+    return A.unit_user_counts(events, lookup).orderBy("lau_id", "date")
 
 
 def prepare_daily_tables(spark: SparkSession, base_dir: str, day: dt.date | None = None) -> DataFrame:

@@ -7,6 +7,7 @@ Layout under the store folder::
     units/*.parquet                              local_admin_units
     rejected/{events,cells,units}/...            rejected rows with their reasons
     progress/delivery_day=D/*.parquet            counts of each completed backfill day
+    id_marks/run=R/*.parquet                     highest event id each load wrote
 
 Each load writes under its own delivery day and run, so appending a day twice
 keeps both loads, and replacing a day overwrites only that day's folder. A day's
@@ -37,6 +38,7 @@ EVENT_FILES = T.StructType(
     + [T.StructField("date", T.DateType())]
 )
 CELL_FILES = T.StructType(STORED_CELLS.fields + _LOAD_COLUMNS)
+_MARKS = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("run", T.StringType())])
 
 
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -94,9 +96,35 @@ class Store:
         return _read_or_empty(spark, self.path("units"), STORED_UNITS)
 
     def max_event_id(self, spark: SparkSession) -> int:
-        """Highest stored event id, or 0 for an empty table (one aggregate over the id column)."""
-        row = self.events(spark).agg(F.max("id").alias("m")).first()
-        return int(row["m"]) if row is not None and row["m"] is not None else 0
+        """Highest stored event id, or 0 for an empty table.
+
+        Each load records the highest id it wrote under ``id_marks/``, and the
+        seed table's highest id is recorded the first time it is needed, so a
+        daily load reads a few one-row files instead of the whole id column.
+        Loads written without a mark are scanned once and marked.
+        """
+        marks = _read_or_empty(spark, self.path("id_marks"), _MARKS)
+        known = {r["run"]: r["max_id"] for r in marks.collect()}
+        if self.seed_events and "seed" not in known:
+            top = spark.read.parquet(self.seed_events).agg(F.max("id").alias("m")).first()["m"]
+            self._write_mark(spark, "seed", top)
+            known["seed"] = top
+        unmarked = self.loaded_events(spark).where(~F.col("run").isin(*known.keys()) if known else F.lit(True))
+        for r in unmarked.groupBy("run").agg(F.max("id").alias("m")).collect():
+            self._write_mark(spark, r["run"], r["m"])
+            known[r["run"]] = r["m"]
+        values = [int(v) for v in known.values() if v is not None]
+        return max(values) if values else 0
+
+    def _write_mark(self, spark: SparkSession, run: str, max_id: int | None) -> None:
+        spark.createDataFrame([(max_id,)], "max_id long").coalesce(1).write.mode("overwrite").parquet(
+            self.path("id_marks", f"run={run}")
+        )
+
+    def mark_run(self, spark: SparkSession, run: str) -> None:
+        """Record the highest id a finished load wrote."""
+        top = self.loaded_events(spark).where(F.col("run") == run).agg(F.max("id").alias("m")).first()["m"]
+        self._write_mark(spark, run, top)
 
     # writes ---------------------------------------------------------
     @staticmethod

@@ -28,6 +28,7 @@ from cellcensus.functions.timeparse import hour_of
 from cellcensus.operators import checks as C
 from cellcensus.plans.loading import assign_event_ids
 from cellcensus.schemas import RAW_CELLS, RAW_EVENTS
+from cellcensus.session import broadcast_if_small, materialize
 from cellcensus.sinks.store import Store
 from cellcensus.sources.deliveries import delivery_day_column, is_missing_path
 
@@ -134,13 +135,18 @@ def stream_unique_users_per_unit(
 ) -> StreamingQuery:
     """Maintain exact distinct users per unit and event date against a static cell-to-unit lookup.
 
-    The lookup is joined to each micro-batch as a static table (broadcast by
-    the planner when small).
+    The lookup is materialized once in the shared checkpoint folder before the
+    stream starts and joined to each micro-batch as a static table (broadcast
+    when its measured size allows), so the spatial join never reruns per batch.
     """
+    lookup = materialize(cell_units.select("cell_id", "lau_id", "lau_name"))
+    lookup = broadcast_if_small(
+        lookup, F.octet_length("cell_id") + F.octet_length("lau_id") + F.octet_length("lau_name") + F.lit(32)
+    )
     located = (
         _accepted(delivery_stream(spark, source))
         .select("cell_id", "date", "user_id")
-        .join(cell_units.select("cell_id", "lau_id", "lau_name"), "cell_id")
+        .join(lookup, "cell_id")
         .select("lau_id", "lau_name", "date", "user_id")
         .dropDuplicates(["lau_id", "date", "user_id"])
     )
@@ -184,9 +190,8 @@ def stream_event_ingest(
             .partitionBy("load_day", "run")
             .parquet(store.path("rejected", "events"))
         )
-        top = store.loaded_events(spark).where(F.col("run") == run).agg(F.max("id").alias("m")).first()["m"]
-        if top is not None:
-            high["id"] = max(high["id"], int(top))
+        store.mark_run(spark, run)
+        high["id"] = store.max_event_id(spark)
 
     return _start(delivery_stream(spark, source).writeStream.foreachBatch(write), checkpoint, available_now)
 

@@ -83,7 +83,7 @@ def test_locations_per_user_and_histogram(tables):
 def test_unique_users_per_unit(tables):
     events, cells, units = tables
     lookup = S.cells_in_units(cells, units)
-    counts = A.unique_users_per_unit(A.events_in_units(events, lookup))
+    counts = A.unit_user_counts(events, lookup)
     got = rows(counts, "lau_id", "date", "unique_user_count")
     assert got == [("0001", d(1), 2), ("0001", d(2), 1), ("0002", d(1), 1), ("0002", d(2), 1)]
     assert rows(counts.where(F.col("lau_id") == "0001"), "lau_name") == [("North",), ("North",)]
@@ -92,7 +92,7 @@ def test_unique_users_per_unit(tables):
 def test_unit_map_for_one_day(tables):
     events, cells, units = tables
     lookup = S.cells_in_units(cells, units)
-    counts = A.unique_users_per_unit(A.events_in_units(events.where(F.col("date") == d(1)), lookup))
+    counts = A.unit_user_counts(events.where(F.col("date") == d(1)), lookup)
     got = rows(A.unit_map(units, counts), "lau_id", "unique_user_count")
     assert got == [("0001", 2), ("0002", 1), ("0003", 0), ("0004", 0)]
 
