@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.functions.timeparse import hour_of
-from cellcensus.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, materialize
+from cellcensus.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes, materialize
 
 # Relative standard deviation for approximate distinct counts, and the estimate
 # below which a group is counted exactly instead. HyperLogLog++ loses a whole
@@ -105,11 +105,27 @@ def events_at_unknown_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _lookup_width():
-    return F.octet_length("cell_id") + F.coalesce(F.octet_length("lau_id"), F.lit(0)) + F.lit(32)
+    return (
+        F.octet_length("cell_id")
+        + F.coalesce(F.octet_length("lau_id"), F.lit(0))
+        + F.coalesce(F.octet_length("lau_name"), F.lit(0))
+        + F.lit(32)
+    )
+
 
+def _lookup_sides(cell_units: DataFrame, max_broadcast_bytes: int) -> tuple[DataFrame, DataFrame, bool]:
+    """The materialized cell-to-unit lookup and unit names, marked for broadcast when small.
 
-def _names_width():
-    return F.coalesce(F.octet_length("lau_id"), F.lit(0)) + F.coalesce(F.octet_length("lau_name"), F.lit(0)) + F.lit(32)
+    One measurement covers both: the names are a projection of the lookup, so
+    they are never larger.
+    """
+    lookup = materialize(cell_units.select("cell_id", "lau_id", "lau_name"))
+    small = estimated_bytes(lookup, _lookup_width()) <= max_broadcast_bytes
+    cells = lookup.select("cell_id", "lau_id")
+    names = lookup.select("lau_id", "lau_name").distinct()
+    if small:
+        return F.broadcast(cells), F.broadcast(names), True
+    return cells, names, False
 
 
 def events_in_units(
@@ -119,20 +135,23 @@ def events_in_units(
 ) -> DataFrame:
     """``lau_id, date, user_id`` for events at cells inside units.
 
-    ``cell_units`` is the cell-to-unit lookup (``cell_id, lau_id``). It is
-    derived from the cell plan, so it is materialized once in the shared
+    ``cell_units`` is the cell-to-unit lookup (``cell_id, lau_id, lau_name``).
+    It is derived from the cell plan, so it is materialized once in the shared
     checkpoint folder and measured: within the bound it is broadcast and the
     event table is never shuffled for the join. Beyond it, events are first
     reduced to distinct (cell, date, user) rows, which shrinks the shuffle and
     bounds what a busy cell contributes, and the join is left to a shuffled
     join that adaptive execution may split when a cell is skewed.
     """
-    lookup = materialize(cell_units.select("cell_id", "lau_id"))
-    side = broadcast_if_small(lookup, _lookup_width(), max_broadcast_bytes)
+    cells, _, small = _lookup_sides(cell_units, max_broadcast_bytes)
+    return _located(events, cells, small)
+
+
+def _located(events: DataFrame, cells: DataFrame, small: bool) -> DataFrame:
     slim = events.select("cell_id", "date", "user_id")
-    if side is lookup:
+    if not small:
         slim = slim.distinct()
-    return slim.join(side, "cell_id").select("lau_id", "date", "user_id")
+    return slim.join(cells, "cell_id").select("lau_id", "date", "user_id")
 
 
 def unit_user_counts(
@@ -147,13 +166,12 @@ def unit_user_counts(
     names are attached to the small result from the lookup's distinct units.
     With ``approx`` the counts are estimated within 5% (see ``approx_distinct_by``).
     """
-    located = events_in_units(events, cell_units, max_broadcast_bytes)
+    cells, names, small = _lookup_sides(cell_units, max_broadcast_bytes)
+    located = _located(events, cells, small)
     if approx:
         counts = approx_distinct_by(located, ["lau_id", "date"], "user_id", "unique_user_count")
     else:
         counts = located.groupBy("lau_id", "date").agg(F.count_distinct("user_id").alias("unique_user_count"))
-    names = cell_units.select("lau_id", "lau_name").distinct()
-    names = broadcast_if_small(materialize(names), _names_width(), max_broadcast_bytes)
     return counts.join(names, "lau_id").select("lau_id", "lau_name", "date", "unique_user_count")
 
 
