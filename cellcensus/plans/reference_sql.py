@@ -3,9 +3,10 @@
 Each statement states what a report returns in plain SQL, without the
 distributed plan, so tests can compare the Spark result with it. Views named
 after the warehouse tables (``stored_events``, ``stored_cells``,
-``lau_features``, ...) must be registered first. A ``/*cell_units*/`` marker
-expands to the shared block that defines accepted units and the cells they
-strictly contain; ``/*accepted_raw*/`` to the accepted raw events.
+``lau_features``, ...) must be registered first. Markers expand to shared
+blocks: ``/*units*/`` (unit checks and accepted units), ``/*cell_units*/``
+(the cells each unit strictly contains), ``/*accepted_raw*/`` (raw events with
+reasons) and ``/*plan_checks*/`` (plan rows with reasons, day by day).
 """
 
 from __future__ import annotations
@@ -14,7 +15,9 @@ from importlib import resources
 
 _SHARED = {
     "/*cell_units*/": "cell_units.cte.sql",
+    "/*units*/": "units.cte.sql",
     "/*accepted_raw*/": "accepted_raw_events.cte.sql",
+    "/*plan_checks*/": "plan_checks.cte.sql",
 }
 
 
@@ -24,10 +27,15 @@ def _read(name: str) -> str:
 
 def statement(name: str) -> str:
     """The reference SQL of report ``name`` with shared blocks expanded."""
-    text = _read(f"{name}.sql")
-    for marker, file in _SHARED.items():
-        if marker in text:
-            text = text.replace(marker, _read(file).rstrip() + "\n")
+    return expand(_read(f"{name}.sql"))
+
+
+def expand(text: str) -> str:
+    """Expand the shared-block markers in a SQL text."""
+    while any(marker in text for marker in _SHARED):
+        for marker, file in _SHARED.items():
+            if marker in text:
+                text = text.replace(marker, _read(file).rstrip() + "\n")
     return text
 
 

@@ -1,4 +1,4 @@
--- Accepted raw events: ISO-8601 times only (no zone is UTC, offsets applied,
+-- Raw events with their reasons, and the accepted ones: ISO-8601 times only (no zone is UTC, offsets applied,
 -- a date alone is midnight), non-null user and cell, cell id at most 255 characters.
 raw_parsed AS (
     SELECT r.*,
@@ -13,8 +13,18 @@ raw_parsed AS (
            END AS ts
     FROM raw_events r
 ),
-accepted_raw AS (
-    SELECT user_id, cell_id, ts AS "timestamp", CAST(ts AS DATE) AS date, year, month, day
+raw_checked AS (
+    SELECT *, CAST(ts AS DATE) AS ts_date,
+           list_filter([
+               CASE WHEN user_id IS NULL THEN 'user_id null' END,
+               CASE WHEN cell_id IS NULL THEN 'cell_id null' END,
+               CASE WHEN ts IS NULL THEN 'timestamp null' END,
+               CASE WHEN length(cell_id) > 255 THEN 'cell_id too long' END
+           ], lambda r: r IS NOT NULL) AS reasons
     FROM raw_parsed
-    WHERE user_id IS NOT NULL AND cell_id IS NOT NULL AND length(cell_id) <= 255 AND ts IS NOT NULL
+),
+accepted_raw AS (
+    SELECT user_id, cell_id, ts AS "timestamp", ts_date AS date, year, month, day
+    FROM raw_checked
+    WHERE len(reasons) = 0
 )

@@ -1,42 +1,8 @@
+-- Needs a located_cells CTE (cell_id, latitude, longitude) defined before it.
 -- Accepted EE units and the brute-force cell-to-unit pairs (every cell against
 -- every edge of every part, no index), written for DuckDB as an independent
 -- statement of which units strictly contain which stored cell.
-ee AS (
-    SELECT properties.LAU_ID AS lau_id, properties.LAU_NAME AS lau_name,
-           geometry."type" AS gtype, geometry.coordinates AS coords
-    FROM lau_features
-    WHERE properties.CNTR_CODE = 'EE'
-),
-id_counts AS (
-    SELECT lau_id, count(*) AS n FROM ee WHERE lau_id IS NOT NULL GROUP BY lau_id
-),
-parsed AS (
-    SELECT ee.*, id_counts.n,
-           CASE WHEN gtype = 'Polygon' THEN [json_transform(coords, '[[["DOUBLE"]]]')]
-                WHEN gtype = 'MultiPolygon' THEN json_transform(coords, '[[[["DOUBLE"]]]]')
-           END AS parts
-    FROM ee LEFT JOIN id_counts USING (lau_id)
-),
-checked AS (
-    SELECT *,
-           parts IS NOT NULL
-           AND len(list_filter(parts, lambda p: p IS NULL)) = 0
-           AND len(list_filter(flatten(parts), lambda r: r IS NULL)) = 0
-           AND len(list_filter(flatten(flatten(parts)),
-                               lambda v: v IS NULL OR len(v) < 2 OR v[1] IS NULL OR v[2] IS NULL)) = 0
-               AS parts_ok
-    FROM parsed
-),
-units AS (
-    SELECT lau_id, lau_name, CASE WHEN parts_ok THEN parts END AS parts
-    FROM checked
-    WHERE lau_id IS NOT NULL AND lau_name IS NOT NULL
-      AND length(lau_id) <= 50 AND length(lau_name) <= 255 AND n = 1
-      AND ((gtype IS NULL AND coords IS NULL)
-           OR (gtype IN ('Polygon', 'MultiPolygon') AND parts_ok
-               AND len(list_filter(flatten(parts),
-                                   lambda r: len(r) = 0 OR r[1][1] <> r[-1][1] OR r[1][2] <> r[-1][2])) = 0))
-),
+/*units*/,
 unit_parts AS (
     SELECT lau_id, lau_name, part, pi
     FROM (SELECT lau_id, lau_name, unnest(parts) AS part, generate_subscripts(parts, 1) AS pi
@@ -71,7 +37,7 @@ k AS (
 ),
 cell_pos AS (
     SELECT c.cell_id, radians(c.latitude) AS phi, radians(c.longitude - 10.0) AS dl, k.*
-    FROM stored_cells c, k
+    FROM located_cells c, k
     WHERE c.latitude IS NOT NULL AND c.longitude IS NOT NULL
       AND isfinite(c.latitude) AND isfinite(c.longitude)
       AND c.latitude BETWEEN -90 AND 90 AND c.longitude BETWEEN -180 AND 180

@@ -1,4 +1,5 @@
-WITH /*cell_units*/,
+WITH located_cells AS (SELECT cell_id, latitude, longitude FROM stored_cells),
+/*cell_units*/,
 counts AS (
     SELECT u.lau_id, e.date, count(DISTINCT e.user_id) AS n
     FROM stored_events e JOIN cell_units u USING (cell_id) GROUP BY ALL
