@@ -147,11 +147,17 @@ def events_in_units(
     return _located(events, cells, small)
 
 
-def _located(events: DataFrame, cells: DataFrame, small: bool) -> DataFrame:
-    slim = events.select("cell_id", "date", "user_id")
+GRAINS = ("date", "hour")
+
+
+def _located(events: DataFrame, cells: DataFrame, small: bool, grain: str = "date") -> DataFrame:
+    if grain not in GRAINS:
+        raise ValueError(f"grain must be one of {GRAINS}")
+    when = F.col("date") if grain == "date" else hour_of(F.col("timestamp")).alias("hour")
+    slim = events.select("cell_id", when, "user_id")
     if not small:
         slim = slim.distinct()
-    return slim.join(cells, "cell_id").select("lau_id", "date", "user_id")
+    return slim.join(cells, "cell_id").select("lau_id", grain, "user_id")
 
 
 def unit_user_counts(
@@ -159,20 +165,30 @@ def unit_user_counts(
     cell_units: DataFrame,
     approx: bool = False,
     max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
+    grain: str = "date",
 ) -> DataFrame:
     """``lau_id, lau_name, date, unique_user_count``: distinct users per unit and event date.
 
     A user counts once in each unit visited. Shuffles carry only the unit id;
     names are attached to the small result from the lookup's distinct units.
     With ``approx`` the counts are estimated within 5% (see ``approx_distinct_by``).
+    With ``grain="hour"`` the time column is the calendar ``hour`` instead.
     """
     cells, names, small = _lookup_sides(cell_units, max_broadcast_bytes)
-    located = _located(events, cells, small)
+    located = _located(events, cells, small, grain)
     if approx:
-        counts = approx_distinct_by(located, ["lau_id", "date"], "user_id", "unique_user_count")
+        counts = approx_distinct_by(located, ["lau_id", grain], "user_id", "unique_user_count")
     else:
-        counts = located.groupBy("lau_id", "date").agg(F.count_distinct("user_id").alias("unique_user_count"))
-    return counts.join(names, "lau_id").select("lau_id", "lau_name", "date", "unique_user_count")
+        counts = located.groupBy("lau_id", grain).agg(F.count_distinct("user_id").alias("unique_user_count"))
+    return counts.join(names, "lau_id").select("lau_id", "lau_name", grain, "unique_user_count")
+
+
+def cells_per_unit(units: DataFrame, cell_units: DataFrame) -> DataFrame:
+    """``lau_id, lau_name, cell_count``: cells strictly inside each unit, zero for none."""
+    counts = cell_units.groupBy("lau_id").agg(F.count(F.lit(1)).alias("cell_count"))
+    return units.select("lau_id", "lau_name").join(counts, "lau_id", "left").select(
+        "lau_id", "lau_name", F.coalesce(F.col("cell_count"), F.lit(0)).cast("long").alias("cell_count")
+    )
 
 
 def unit_counts_on_date(counts: DataFrame, day: dt.date) -> DataFrame:

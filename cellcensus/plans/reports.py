@@ -404,3 +404,15 @@ def object_store_day_scan(
         .groupBy("dataset", "delivery_day")
         .agg(F.count(F.lit(1)).alias("row_count"))
     )
+
+
+def cells_per_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored cells strictly inside each accepted unit, zero for none, to judge coverage."""
+    return A.cells_per_unit(stored_units(spark, base_dir), stored_cell_units(spark, base_dir)).orderBy("lau_id")
+
+
+def unit_hourly_users(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact distinct users per unit and calendar hour of the stored events."""
+    events = Warehouse(base_dir).stored_events(spark)
+    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir), grain="hour")
+    return counts.orderBy("lau_id", "hour")

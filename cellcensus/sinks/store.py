@@ -131,11 +131,22 @@ class Store:
     def new_run() -> str:
         return uuid.uuid4().hex[:12]
 
-    def write_events(self, events: DataFrame, day: dt.date, run: str, replace: bool) -> str:
-        """Write one load's events; ``replace`` overwrites every earlier load of that day."""
+    def write_events(
+        self, events: DataFrame, day: dt.date, run: str, replace: bool, files_per_date: int = 64
+    ) -> str:
+        """Write one load's events; ``replace`` overwrites every earlier load of that day.
+
+        A delivery holds events of many dates (late rows), so writing from every
+        task would leave each task with a small file per date. Rows are first
+        clustered by event date and a hash bucket of the row, so each date gets
+        at most ``files_per_date`` files and the busiest date still spreads over
+        that many tasks.
+        """
         target = self.day_path("events", day)
+        bucket = F.pmod(F.xxhash64("user_id", "cell_id", "timestamp", "id"), F.lit(files_per_date))
         (
             events.select(*[c for c in STORED_EVENTS.fieldNames() if c != "date"], "date")
+            .repartition(F.col("date"), bucket)
             .withColumn("run", F.lit(run))
             .write.mode("overwrite" if replace else "append")
             .partitionBy("run", "date")
