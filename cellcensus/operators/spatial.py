@@ -11,7 +11,11 @@ The join never compares every cell with every unit:
    candidate (cell, part) pairs.
 2. Each part's edges are cut into horizontal bands. A candidate meets only the
    edges of its part in the band of its own y, which are the only edges a
-   horizontal ray from the point can cross or the point can lie on.
+   horizontal ray from the point can cross or the point can lie on. Band
+   height is set per part from its extent and edge count, so a band holds
+   about ``edges_per_band`` edges however detailed the boundary: the edge
+   table grows linearly with the vertices, and a dense cluster of cells meets
+   a few dozen edges each, never a whole coastline.
 3. Per candidate, the even-odd rule (Hormann and Agathos, 2001) counts ray
    crossings without division, and an on-edge test excludes the boundary.
 
@@ -27,7 +31,8 @@ from pyspark.sql import functions as F
 from cellcensus.functions.projection import laea_3035
 
 DEFAULT_TILE_METRES = 10_000.0
-DEFAULT_BAND_METRES = 1_000.0
+DEFAULT_EDGES_PER_BAND = 16
+MIN_BAND_METRES = 1.0
 
 
 def project_cells(cells: DataFrame) -> DataFrame:
@@ -36,17 +41,18 @@ def project_cells(cells: DataFrame) -> DataFrame:
     return cells.select("cell_id", x.alias("x"), y.alias("y"))
 
 
-def unit_parts(units: DataFrame) -> DataFrame:
-    """One row per unit part with its rings and bounding box.
+def unit_parts(units: DataFrame, edges_per_band: int = DEFAULT_EDGES_PER_BAND) -> DataFrame:
+    """One row per unit part with its rings, bounding box and band height.
 
-    Returns ``lau_id, lau_name, part_idx, rings, xmin, ymin, xmax, ymax``.
+    Returns ``lau_id, lau_name, part_idx, rings, xmin, ymin, xmax, ymax, band_h``.
     """
     parts = units.where(F.col("geometry").isNotNull()).select(
         "lau_id", "lau_name", F.posexplode("geometry.parts").alias("part_idx", "rings")
     )
     xs = F.flatten(F.transform("rings", lambda r: F.transform(r, lambda v: v["x"])))
     ys = F.flatten(F.transform("rings", lambda r: F.transform(r, lambda v: v["y"])))
-    return parts.select(
+    n_edges = F.aggregate("rings", F.lit(0), lambda acc, r: acc + F.greatest(F.size(r) - 1, F.lit(0)))
+    boxed = parts.select(
         "lau_id",
         "lau_name",
         "part_idx",
@@ -55,7 +61,13 @@ def unit_parts(units: DataFrame) -> DataFrame:
         F.array_min(ys).alias("ymin"),
         F.array_max(xs).alias("xmax"),
         F.array_max(ys).alias("ymax"),
+        n_edges.alias("_edges"),
     ).where(F.col("xmin").isNotNull())
+    band_h = F.greatest(
+        F.lit(MIN_BAND_METRES),
+        (F.col("ymax") - F.col("ymin")) * F.lit(float(edges_per_band)) / F.greatest(F.col("_edges"), F.lit(1)),
+    )
+    return boxed.withColumn("band_h", band_h).drop("_edges")
 
 
 def part_tiles(parts: DataFrame, tile: float = DEFAULT_TILE_METRES) -> DataFrame:
@@ -69,21 +81,23 @@ def part_tiles(parts: DataFrame, tile: float = DEFAULT_TILE_METRES) -> DataFrame
         "ymin",
         "xmax",
         "ymax",
+        "band_h",
         F.explode(F.sequence(F.floor(F.col("xmin") / t), F.floor(F.col("xmax") / t))).alias("tile_x"),
         F.sequence(F.floor(F.col("ymin") / t), F.floor(F.col("ymax") / t)).alias("_ty"),
     ).select("*", F.explode("_ty").alias("tile_y")).drop("_ty")
 
 
-def part_edges(parts: DataFrame, band: float = DEFAULT_BAND_METRES) -> DataFrame:
-    """Every ring edge of every part, once per horizontal band it spans.
+def part_edges(parts: DataFrame) -> DataFrame:
+    """Every ring edge of every part, once per horizontal band of its part it spans.
 
     Returns ``lau_id, part_idx, band, x1, y1, x2, y2``.
     """
-    rings = parts.select("lau_id", "part_idx", F.explode("rings").alias("ring"))
+    rings = parts.select("lau_id", "part_idx", "band_h", F.explode("rings").alias("ring"))
     n = F.size("ring")
     edges = rings.where(n >= 2).select(
         "lau_id",
         "part_idx",
+        "band_h",
         F.explode(
             F.arrays_zip(
                 F.slice("ring", 1, n - 1).alias("a"),
@@ -93,14 +107,20 @@ def part_edges(parts: DataFrame, band: float = DEFAULT_BAND_METRES) -> DataFrame
     ).select(
         "lau_id",
         "part_idx",
+        "band_h",
         F.col("e.a.x").alias("x1"),
         F.col("e.a.y").alias("y1"),
         F.col("e.b.x").alias("x2"),
         F.col("e.b.y").alias("y2"),
     )
-    h = F.lit(float(band))
+    h = F.col("band_h")
     return edges.select(
-        "*",
+        "lau_id",
+        "part_idx",
+        "x1",
+        "y1",
+        "x2",
+        "y2",
         F.explode(
             F.sequence(F.floor(F.least("y1", "y2") / h), F.floor(F.greatest("y1", "y2") / h))
         ).alias("band"),
@@ -129,18 +149,17 @@ def points_in_units(
     points: DataFrame,
     units: DataFrame,
     tile: float = DEFAULT_TILE_METRES,
-    band: float = DEFAULT_BAND_METRES,
+    edges_per_band: int = DEFAULT_EDGES_PER_BAND,
 ) -> DataFrame:
     """Pairs of points (``cell_id, x, y``) and units that strictly contain them.
 
     Returns distinct ``cell_id, lau_id, lau_name``. ``units`` needs
     ``lau_id, lau_name, geometry`` with a unique ``lau_id``.
     """
-    parts = unit_parts(units)
+    parts = unit_parts(units, edges_per_band)
     tiles = part_tiles(parts, tile)
-    edges = part_edges(parts, band)
+    edges = part_edges(parts)
     t = F.lit(float(tile))
-    h = F.lit(float(band))
     located = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "cell_id",
         "x",
@@ -156,7 +175,9 @@ def points_in_units(
             & (F.col("y") > F.col("ymin"))
             & (F.col("y") < F.col("ymax"))
         )
-        .select("cell_id", "x", "y", "lau_id", "lau_name", "part_idx", F.floor(F.col("y") / h).alias("band"))
+        .select(
+            "cell_id", "x", "y", "lau_id", "lau_name", "part_idx", F.floor(F.col("y") / F.col("band_h")).alias("band")
+        )
     )
     px, py = F.col("x"), F.col("y")
     tested = (
@@ -175,10 +196,10 @@ def cells_in_units(
     cells: DataFrame,
     units: DataFrame,
     tile: float = DEFAULT_TILE_METRES,
-    band: float = DEFAULT_BAND_METRES,
+    edges_per_band: int = DEFAULT_EDGES_PER_BAND,
 ) -> DataFrame:
     """Each cell (``cell_id, latitude, longitude``) paired with every unit that strictly contains it."""
-    return points_in_units(project_cells(cells), units, tile, band)
+    return points_in_units(project_cells(cells), units, tile, edges_per_band)
 
 
 def cells_outside_units(cells: DataFrame, units: DataFrame, **kw) -> DataFrame:

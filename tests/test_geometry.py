@@ -43,8 +43,8 @@ def points_df(spark, pts):
     )
 
 
-def containing(spark, units, pts, tile=3.0, band=1.0):
-    got = S.points_in_units(points_df(spark, pts), units, tile=tile, band=band).collect()
+def containing(spark, units, pts, tile=3.0, edges_per_band=16):
+    got = S.points_in_units(points_df(spark, pts), units, tile=tile, edges_per_band=edges_per_band).collect()
     out = {f"p{i}": set() for i in range(len(pts))}
     for r in got:
         out[r["cell_id"]].add(r["lau_id"])
@@ -95,12 +95,12 @@ def _brute_force(x, y, parts):
     return False
 
 
-@pytest.mark.parametrize("tile,band", [(1.0, 0.5), (3.0, 1.0), (50.0, 25.0)])
-def test_join_equals_brute_force_at_any_tile_size(spark, shapes, tile, band):
+@pytest.mark.parametrize("tile,edges_per_band", [(1.0, 1), (3.0, 4), (50.0, 100)])
+def test_join_equals_brute_force_at_any_tile_size(spark, shapes, tile, edges_per_band):
     rng = random.Random(7)
     pts = [(rng.uniform(-2, 36), rng.uniform(-2, 32)) for _ in range(400)]
     pts += [(float(rng.randint(0, 34)), float(rng.randint(0, 30))) for _ in range(200)]
-    got = containing(spark, shapes, pts, tile, band)
+    got = containing(spark, shapes, pts, tile, edges_per_band)
     polys = {}
     for f in SHAPES:
         c = _coords(f)
