@@ -29,6 +29,7 @@ from cellcensus.operators.prepare import (
 )
 from cellcensus.functions import geometry as G
 from cellcensus.schemas import DEFAULT_COUNTRY, RAW_CELLS, RAW_EVENTS
+from cellcensus.session import materialize
 from cellcensus.sources.deliveries import delivery_day_column, delivery_days, on_day, scan_day
 
 # ---------------------------------------------------------------- parameters
@@ -54,13 +55,20 @@ def latest_event_date(spark: SparkSession, base_dir: str) -> dt.date:
 
 
 def stored_units(spark: SparkSession, base_dir: str, country_code: str = DEFAULT_COUNTRY) -> DataFrame:
-    return C.accepted_units(Warehouse(base_dir).lau_features(spark), country_code)
+    """The accepted units of the boundary features, checked once and materialized.
+
+    The unit table feeds both sides of the spatial join and the unit maps, so
+    its parsing and key checks run once per report instead of once per use.
+    """
+    return materialize(C.accepted_units(Warehouse(base_dir).lau_features(spark), country_code))
 
 
-def stored_cell_units(spark: SparkSession, base_dir: str) -> DataFrame:
+def stored_cell_units(
+    spark: SparkSession, base_dir: str, units: DataFrame | None = None
+) -> DataFrame:
     """The cell-to-unit lookup for the stored plan and the accepted units."""
     w = Warehouse(base_dir)
-    return S.cells_in_units(w.stored_cells(spark), stored_units(spark, base_dir))
+    return S.cells_in_units(w.stored_cells(spark), units if units is not None else stored_units(spark, base_dir))
 
 
 def accepted_raw_events(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -169,16 +177,18 @@ def unit_map_dataset(spark: SparkSession, base_dir: str, day: dt.date | str | No
     """Every unit with its boundary and one date's distinct users, zero where nobody was seen."""
     d = latest_event_date(spark, base_dir) if day is None else date_param(day)
     w = Warehouse(base_dir)
+    units = stored_units(spark, base_dir)
     events = w.stored_events(spark).where(F.col("date") == F.lit(d))
-    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir))
-    return A.unit_map(stored_units(spark, base_dir), counts)
+    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir, units))
+    return A.unit_map(units, counts)
 
 
 def unit_map_all_days(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zero-filled distinct users for every unit and every date with stored events."""
     events = Warehouse(base_dir).stored_events(spark)
-    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir))
-    return A.unit_map_all_days(stored_units(spark, base_dir), counts, A.event_dates(events))
+    units = stored_units(spark, base_dir)
+    counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir, units))
+    return A.unit_map_all_days(units, counts, A.event_dates(events))
 
 
 # ---------------------------------------------------------------- cells and units
@@ -408,7 +418,8 @@ def object_store_day_scan(
 
 def cells_per_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cells strictly inside each accepted unit, zero for none, to judge coverage."""
-    return A.cells_per_unit(stored_units(spark, base_dir), stored_cell_units(spark, base_dir)).orderBy("lau_id")
+    units = stored_units(spark, base_dir)
+    return A.cells_per_unit(units, stored_cell_units(spark, base_dir, units)).orderBy("lau_id")
 
 
 def unit_hourly_users(spark: SparkSession, base_dir: str) -> DataFrame:
