@@ -20,8 +20,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATE_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
-HAS_ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATE_TIME_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
+ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 # A plan date: an ISO date, optionally followed by a time part that is ignored.
 PLAN_DATE = r"^(\d{4}-\d{2}-\d{2})([T ]\d{2}:\d{2}.*)?$"
 
@@ -41,10 +41,11 @@ def parse_iso_timestamp(text: Column) -> Column:
     A column that already holds timestamps is passed through: zone-less values
     are taken as UTC and zoned instants are converted to UTC.
     """
+    # The most common form first, so most rows are matched by one expression.
     with_zone = (
-        F.when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z")))
-        .when(text.rlike(ISO_DATE_TIME) & ~text.rlike(HAS_ZONE), F.concat(text, F.lit("Z")))
-        .when(text.rlike(ISO_DATE_TIME), text)
+        F.when(text.rlike(ISO_DATE_TIME_LOCAL), F.concat(text, F.lit("Z")))
+        .when(text.rlike(ISO_DATE_TIME_ZONED), text)
+        .when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
     return instant_to_utc_ntz(F.try_to_timestamp(with_zone))
 
