@@ -191,11 +191,6 @@ def cells_per_unit(units: DataFrame, cell_units: DataFrame) -> DataFrame:
     )
 
 
-def unit_counts_on_date(counts: DataFrame, day: dt.date) -> DataFrame:
-    """One date's rows of a per-unit-and-date count table."""
-    return counts.where(F.col("date") == F.lit(day))
-
-
 def unit_map(units: DataFrame, counts_on_date: DataFrame) -> DataFrame:
     """Every unit with its geometry and count, zero where nobody was seen.
 

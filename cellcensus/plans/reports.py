@@ -242,11 +242,6 @@ def validate_units(spark: SparkSession, base_dir: str, country_code: str = DEFAU
     )
 
 
-def load_units_table(spark: SparkSession, base_dir: str, country_code: str = DEFAULT_COUNTRY) -> DataFrame:
-    """The accepted units with geometry, as the stored unit table holds them."""
-    return stored_units(spark, base_dir, country_code)
-
-
 # ---------------------------------------------------------------- raw deliveries
 
 
@@ -390,8 +385,6 @@ def prepare_daily_tables(spark: SparkSession, base_dir: str, day: dt.date | None
     )
 
 
-
-
 def object_store_day_scan(
     spark: SparkSession,
     base_dir: str,

@@ -22,15 +22,6 @@ def checkpoint_root(spark: SparkSession) -> str | None:
         return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the session's checkpoint folder; set ``fallback`` only when none is configured."""
-    root = checkpoint_root(spark)
-    if not root:
-        spark.sparkContext.setCheckpointDir(fallback)
-        root = spark.sparkContext.getCheckpointDir() or fallback
-    return root
-
-
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the shared checkpoint folder, for tables a job writes itself."""
     root = checkpoint_root(spark)
@@ -44,7 +35,7 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Without a configured checkpoint folder the plan is returned as it is.
     """
-    if checkpoint_root(df.sparkSession):
+    if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
 
