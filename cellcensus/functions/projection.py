@@ -77,6 +77,17 @@ def valid_position(lat: Column, lon: Column) -> Column:
     )
 
 
+def make_point(lon: Column, lat: Column, srid: int = 4326) -> Column:
+    """A point struct ``x, y, srid``; longitude is ``x``, as in WGS84 axis order for maps."""
+    return F.struct(lon.cast("double").alias("x"), lat.cast("double").alias("y"), F.lit(srid).alias("srid"))
+
+
+def to_3035(point: Column) -> Column:
+    """A WGS84 point struct projected to EPSG:3035; null when the position is invalid."""
+    x, y = laea_3035(point["y"], point["x"])
+    return F.when(x.isNotNull(), F.struct(x.alias("x"), y.alias("y"), F.lit(3035).alias("srid")))
+
+
 def laea_3035(lat: Column, lon: Column) -> tuple[Column, Column]:
     """Easting and northing columns for latitude and longitude in degrees; null when invalid."""
     phi = F.radians(lat)

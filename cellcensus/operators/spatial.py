@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellcensus.functions.projection import laea_3035
+from cellcensus.functions.projection import make_point, to_3035
 
 DEFAULT_TILE_METRES = 10_000.0
 DEFAULT_EDGES_PER_BAND = 16
@@ -37,8 +37,8 @@ MIN_BAND_METRES = 1.0
 
 def project_cells(cells: DataFrame) -> DataFrame:
     """``cell_id, x, y``: each cell's position in EPSG:3035 metres; null when invalid."""
-    x, y = laea_3035(F.col("latitude"), F.col("longitude"))
-    return cells.select("cell_id", x.alias("x"), y.alias("y"))
+    projected = to_3035(make_point(F.col("longitude"), F.col("latitude")))
+    return cells.select("cell_id", projected["x"].alias("x"), projected["y"].alias("y"))
 
 
 def unit_parts(units: DataFrame, edges_per_band: int = DEFAULT_EDGES_PER_BAND) -> DataFrame:

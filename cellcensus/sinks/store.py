@@ -9,7 +9,9 @@ Layout under the store folder::
     progress/delivery_day=D/*.parquet            counts of each completed backfill day
     id_marks/run=R/*.parquet                     highest event id each load wrote
 
-Each load writes under its own delivery day and run, so appending a day twice
+Every write is first conformed to the stored table's schema (column order and
+types; a missing column fails the write). Each load writes under its own
+delivery day and run, so appending a day twice
 keeps both loads, and replacing a day overwrites only that day's folder. A day's
 folder can hold events of many dates, since late events arrive with later
 deliveries; inside it, events are partitioned by event date so date filters
@@ -145,7 +147,8 @@ class Store:
         target = self.day_path("events", day)
         bucket = F.pmod(F.xxhash64("user_id", "cell_id", "timestamp", "id"), F.lit(files_per_date))
         (
-            events.select(*[c for c in STORED_EVENTS.fieldNames() if c != "date"], "date")
+            events.to(STORED_EVENTS)
+            .select(*[c for c in STORED_EVENTS.fieldNames() if c != "date"], "date")
             .repartition(F.col("date"), bucket)
             .withColumn("run", F.lit(run))
             .write.mode("overwrite" if replace else "append")
@@ -157,7 +160,7 @@ class Store:
     def write_cells(self, cells: DataFrame, day: dt.date, run: str, replace: bool) -> str:
         target = self.day_path("cells", day)
         (
-            cells.select(*STORED_CELLS.fieldNames())
+            cells.to(STORED_CELLS)
             .withColumn("run", F.lit(run))
             .write.mode("overwrite" if replace else "append")
             .partitionBy("run")
@@ -167,7 +170,7 @@ class Store:
 
     def write_units(self, units: DataFrame) -> str:
         target = self.path("units")
-        units.select(*STORED_UNITS.fieldNames()).write.mode("overwrite").parquet(target)
+        units.to(STORED_UNITS).write.mode("overwrite").parquet(target)
         return target
 
     def write_rejected(self, table: str, rows: DataFrame, day: dt.date | None, run: str, replace: bool) -> str:
