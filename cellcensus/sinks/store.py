@@ -138,23 +138,33 @@ class Store:
     ) -> str:
         """Write one load's events; ``replace`` overwrites every earlier load of that day.
 
-        A delivery holds events of many dates (late rows), so writing from every
-        task would leave each task with a small file per date. Rows are first
-        clustered by event date and a hash bucket of the row, so each date gets
-        at most ``files_per_date`` files and the busiest date still spreads over
-        that many tasks.
+        Most events of a delivery happened on its day or the day before; they
+        are written straight from the scan tasks, one or two files per task.
+        Late events spread over many dates, and writing them from every task
+        would leave each task with a small file per date, so they alone are
+        clustered by event date and a hash bucket first: at most
+        ``files_per_date`` files per late date, and only the late share of the
+        day is shuffled. The input must be deterministic, since it is read once
+        per part.
         """
         target = self.day_path("events", day)
+        cols = [c for c in STORED_EVENTS.fieldNames() if c != "date"] + ["date"]
+        rows = events.to(STORED_EVENTS).select(*cols).withColumn("run", F.lit(run))
+        on_time = F.col("date") >= F.lit(day - dt.timedelta(days=1))
         bucket = F.pmod(F.xxhash64("user_id", "cell_id", "timestamp", "id"), F.lit(files_per_date))
         (
-            events.to(STORED_EVENTS)
-            .select(*[c for c in STORED_EVENTS.fieldNames() if c != "date"], "date")
-            .repartition(F.col("date"), bucket)
-            .withColumn("run", F.lit(run))
+            rows.where(on_time)
             .write.mode("overwrite" if replace else "append")
             .partitionBy("run", "date")
             .parquet(target)
         )
+        (
+            rows.where(~on_time)
+            .repartition(F.col("date"), bucket)
+            .write.mode("append")
+            .partitionBy("run", "date")
+            .parquet(target)
+        )
         return f"{target}/run={run}"
 
     def write_cells(self, cells: DataFrame, day: dt.date, run: str, replace: bool) -> str:
