@@ -129,3 +129,14 @@ def test_backfill_resumes_and_matches_one_plan(spark, inputs, workdir):
     expected += [("old", 58.0, 24.0, dt.date(2023, 1, 1))]
     assert cells_whole == sorted(expected)
     assert {r.cell_id for r in whole.cells(spark).collect()} == {"old", "c1", "c2"}
+
+
+def test_unit_load_keeps_rejected_features(spark, inputs, workdir):
+    from cellcensus.plans.loading import write_units
+
+    inp, _, _ = inputs
+    store = Store(f"{workdir}/units-store")
+    write_units(store, spark.read.parquet(inp.features), store.new_run())
+    assert [r.lau_id for r in store.units(spark).collect()] == ["0001"]
+    rejected = spark.read.parquet(store.path("rejected", "units")).collect()
+    assert [(r.lau_id, r.reasons) for r in rejected] == [("0002", ["lau_name null"])]
