@@ -147,6 +147,31 @@ def plan_cell_checks(raw_cells: DataFrame, stored_cells: DataFrame) -> DataFrame
     ).withColumn("accepted", F.size("reasons") == 0)
 
 
+def accepted_plan_cells(raw_cells: DataFrame, stored_cells: DataFrame) -> DataFrame:
+    """The cells the delivery window adds to the stored plan, day by day, oldest first.
+
+    Equal to the accepted rows of ``plan_cell_checks``, computed leaner for
+    reports that need only the result: rows that pass the field checks and
+    are alone in their day's batch, minus stored ids, then the earliest such
+    day per id (``min_by`` aggregates map-side, so an id listed on many days
+    costs one row per task). Returns ``cell_id, latitude, longitude, date``.
+    """
+    days = raw_cells.withColumn("delivery_day", delivery_day_column())
+    cells = normalize_cells(days, keep=("delivery_day",)).where(F.col("cell_id").isNotNull())
+    alone = (
+        cells.groupBy("cell_id", "delivery_day")
+        .agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("latitude", "longitude", "date")).alias("row"))
+        .where(F.col("n") == 1)
+        .select("cell_id", "delivery_day", "row.*")
+        .where(_basic_cell_ok())
+    )
+    fresh = alone.join(_stored_ids(stored_cells), "cell_id", "left_anti")
+    first = fresh.groupBy("cell_id").agg(
+        F.min_by(F.struct("latitude", "longitude", "date"), F.col("delivery_day")).alias("row")
+    )
+    return first.select("cell_id", "row.latitude", "row.longitude", "row.date")
+
+
 def validate_cells(day_cells: DataFrame, stored_cells: DataFrame) -> DataFrame:
     """One delivery day's plan rows, normalized, with reasons against the batch and the stored plan."""
     cells = normalize_cells(day_cells)

@@ -352,11 +352,7 @@ def window_tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFr
         accepted_raw_events(spark, base_dir).select("user_id", "cell_id", "date")
     )
     stored_cells = w.stored_cells(spark)
-    new_cells = (
-        C.plan_cell_checks(w.raw_cells(spark), stored_cells)
-        .where("accepted")
-        .select("cell_id", "latitude", "longitude", "date")
-    )
+    new_cells = C.accepted_plan_cells(w.raw_cells(spark), stored_cells)
     cells = stored_cells.select("cell_id", "latitude", "longitude", "date").unionByName(new_cells)
     return events, cells
 

@@ -140,3 +140,14 @@ def test_unit_load_keeps_rejected_features(spark, inputs, workdir):
     assert [r.lau_id for r in store.units(spark).collect()] == ["0001"]
     rejected = spark.read.parquet(store.path("rejected", "units")).collect()
     assert [(r.lau_id, r.reasons) for r in rejected] == [("0002", ["lau_name null"])]
+
+
+def test_lean_plan_acceptance_equals_full_checks(spark, data_root):
+    from cellcensus.operators.checks import accepted_plan_cells
+
+    for folder in ("sf0.01", "odd"):
+        raw = spark.read.parquet(str(data_root / folder / "raw_cells.parquet"))
+        stored = spark.read.parquet(str(data_root / folder / "stored_cells.parquet"))
+        full = plan_cell_checks(raw, stored).where("accepted").select("cell_id", "latitude", "longitude", "date")
+        lean = accepted_plan_cells(raw, stored)
+        assert sorted(map(tuple, full.collect())) == sorted(map(tuple, lean.collect()))
