@@ -406,7 +406,7 @@ def object_store_day_scan(
 
 
 def cells_per_unit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored cells strictly inside each accepted unit, zero for none, to judge coverage."""
+    """Stored cells strictly inside each accepted unit, zero for none, to show coverage."""
     units = stored_units(spark, base_dir)
     return A.cells_per_unit(units, stored_cell_units(spark, base_dir, units)).orderBy("lau_id")
 

@@ -1,6 +1,6 @@
 """Table names, schemas and check messages shared by every job.
 
-The stored table and column names are the data contract of the location
+The stored table and column names are the interface of the location
 analytics warehouse, so they are kept as published: ``mobile_network_events``,
 ``mobile_network_cells`` and ``local_admin_units``.
 """

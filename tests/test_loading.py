@@ -15,7 +15,7 @@ from cellcensus.schemas import RAW_EVENTS
 from cellcensus.sinks.store import Store
 from cellcensus.sources.deliveries import day_directory, scan_day
 
-D1, D2 = dt.date(2024, 1, 1), dt.date(2024, 1, 15)
+DAY1, DAY2 = dt.date(2024, 1, 1), dt.date(2024, 1, 15)
 EV = "user_id binary, cell_id string, timestamp string"
 CE = "cell_id string, latitude double, longitude double, date string"
 
@@ -27,17 +27,17 @@ def write_day(spark, root, day, rows, schema, sub=""):
 @pytest.fixture()
 def inputs(spark, workdir):
     ev, ce = f"{workdir}/events", f"{workdir}/cells"
-    write_day(spark, ev, D1, [(b"a", "c1", "2024-01-01 10:00:00"), (b"a", "c1", "2024-01-01 10:00:00"),
+    write_day(spark, ev, DAY1, [(b"a", "c1", "2024-01-01 10:00:00"), (b"a", "c1", "2024-01-01 10:00:00"),
                               (b"b", "c2", "junk"), (None, "c1", "2024-01-01 11:00:00"),
                               (b"c", "x" * 255, "2024-01-01"), (b"d", "y" * 256, "2024-01-01")], EV)
-    write_day(spark, ev, D1, [(b"e", "c1", "2023-12-31T23:30:00-01:00")], EV, sub="/nested/deeper")
-    write_day(spark, ev, D2, [(b"a", "c2", "2024-01-15 09:00:00")], EV)
-    with open(day_directory(ev, D1) + "/notes.txt", "w") as fh:
+    write_day(spark, ev, DAY1, [(b"e", "c1", "2023-12-31T23:30:00-01:00")], EV, sub="/nested/deeper")
+    write_day(spark, ev, DAY2, [(b"a", "c2", "2024-01-15 09:00:00")], EV)
+    with open(day_directory(ev, DAY1) + "/notes.txt", "w") as fh:
         fh.write("not parquet")
-    write_day(spark, ce, D1, [("c1", 58.5, 25.0, "2024-01-01"), ("c2", 58.6, 25.1, "2024-01-01"),
+    write_day(spark, ce, DAY1, [("c1", 58.5, 25.0, "2024-01-01"), ("c2", 58.6, 25.1, "2024-01-01"),
                               ("c2", 58.6, 25.1, "2024-01-01"), ("c3", None, 25.0, "2024-01-01"),
                               ("old", 1.0, 1.0, "2024-01-01")], CE)
-    write_day(spark, ce, D2, [("c2", 58.7, 25.2, "2024-01-15"), ("c1", 50.0, 20.0, "2024-01-15")], CE)
+    write_day(spark, ce, DAY2, [("c2", 58.7, 25.2, "2024-01-15"), ("c1", 50.0, 20.0, "2024-01-15")], CE)
     seed_cells = f"{workdir}/seed_cells"
     spark.createDataFrame([("old", 58.0, 24.0, dt.date(2023, 1, 1))],
                           "cell_id string, latitude double, longitude double, date date").write.parquet(seed_cells)
@@ -57,7 +57,7 @@ def counts(df):
 
 def test_scan_reads_only_that_day_at_any_depth(spark, inputs):
     (inp, _, _) = inputs
-    rows = scan_day(spark, inp.raw_events, D1, RAW_EVENTS).collect()
+    rows = scan_day(spark, inp.raw_events, DAY1, RAW_EVENTS).collect()
     assert len(rows) == 7
     assert {(r.year, r.month, r.day) for r in rows} == {(2024, 1, 1)}
     assert scan_day(spark, inp.raw_events, dt.date(2024, 2, 2), RAW_EVENTS).count() == 0
@@ -66,7 +66,7 @@ def test_scan_reads_only_that_day_at_any_depth(spark, inputs):
 def test_daily_load_counts_and_append_twice(spark, inputs, workdir):
     inp, seed_ev, seed_ce = inputs
     store = Store(f"{workdir}/store", seed_events=seed_ev, seed_cells=seed_ce)
-    first = counts(daily_load(spark, inp, store, D1))
+    first = counts(daily_load(spark, inp, store, DAY1))
     assert first == {
         "mobile_network_events": (7, 4, 3),
         "mobile_network_cells": (5, 1, 4),
@@ -79,7 +79,7 @@ def test_daily_load_counts_and_append_twice(spark, inputs, workdir):
     assert late.timestamp == dt.datetime(2024, 1, 1, 0, 30) and late.date == dt.date(2024, 1, 1)
     hourly_once = {r.hour: r.event_count for r in A.events_per_hour(store.events(spark)).collect()}
     users_once = A.users_per_hour(store.events(spark)).collect()
-    second = counts(daily_load(spark, inp, store, D1))
+    second = counts(daily_load(spark, inp, store, DAY1))
     assert second["mobile_network_events"] == (7, 4, 3)
     assert second["mobile_network_cells"] == (5, 0, 5)
     ev2 = store.events(spark)
@@ -98,10 +98,10 @@ def test_daily_load_counts_and_append_twice(spark, inputs, workdir):
 def test_replace_mode_is_idempotent_and_refuses_empty_days(spark, inputs, workdir):
     inp, seed_ev, seed_ce = inputs
     store = Store(f"{workdir}/store", seed_events=seed_ev, seed_cells=seed_ce)
-    daily_load(spark, inp, store, D2)
-    daily_load(spark, inp, store, D1, mode="replace")
+    daily_load(spark, inp, store, DAY2)
+    daily_load(spark, inp, store, DAY1, mode="replace")
     once = sorted((r.user_id, r.cell_id, r.timestamp) for r in store.events(spark).collect())
-    again = counts(daily_load(spark, inp, store, D1, mode="replace"))
+    again = counts(daily_load(spark, inp, store, DAY1, mode="replace"))
     twice = sorted((r.user_id, r.cell_id, r.timestamp) for r in store.events(spark).collect())
     assert once == twice
     assert again["mobile_network_events"] == (7, 4, 3)
@@ -116,7 +116,7 @@ def test_backfill_resumes_and_matches_one_plan(spark, inputs, workdir):
     full = sorted(tuple(r) for r in backfill(spark, inp, whole).collect())
     sliced = Store(f"{workdir}/sliced", seed_events=seed_ev, seed_cells=seed_ce)
     backfill(spark, inp, sliced, max_days=1)
-    assert sliced.completed_days(spark) == {D1}
+    assert sliced.completed_days(spark) == {DAY1}
     resumed = sorted(tuple(r) for r in backfill(spark, inp, sliced).collect())
     assert resumed == full
     units_rows = [r for r in full if r[1] == "local_admin_units"]
