@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.functions.projection import make_point, to_3035
+from cellcensus.session import DEFAULT_BROADCAST_BYTES
 
 DEFAULT_TILE_METRES = 10_000.0
 DEFAULT_EDGES_PER_BAND = 16
@@ -127,6 +128,42 @@ def part_edges(parts: DataFrame) -> DataFrame:
     )
 
 
+def _side_sizes(parts: DataFrame, tile: float) -> tuple[int, int]:
+    """Exact row counts of the tile and edge tables, from the parts, without exploding them.
+
+    Returned as byte bounds (rows times a fixed row width plus the name
+    length), so each table is broadcast only when its size is known.
+    """
+    t = F.lit(float(tile))
+    tiles = (F.floor(F.col("xmax") / t) - F.floor(F.col("xmin") / t) + 1) * (
+        F.floor(F.col("ymax") / t) - F.floor(F.col("ymin") / t) + 1
+    )
+    h = F.col("band_h")
+
+    def ring_bands(r):
+        pairs = F.arrays_zip(F.slice(r, 1, F.size(r) - 1).alias("a"), F.slice(r, 2, F.size(r) - 1).alias("b"))
+        return F.aggregate(
+            pairs,
+            F.lit(0).cast("long"),
+            lambda acc, e: acc
+            + F.floor(F.greatest(e["a"]["y"], e["b"]["y"]) / h)
+            - F.floor(F.least(e["a"]["y"], e["b"]["y"]) / h)
+            + 1,
+        )
+
+    bands = F.aggregate("rings", F.lit(0).cast("long"), lambda acc, r: acc + F.when(F.size(r) >= 2, ring_bands(r)).otherwise(0))
+    row = parts.agg(
+        F.coalesce(F.sum(tiles * (F.lit(96) + F.octet_length("lau_name"))), F.lit(0)).alias("tiles"),
+        F.coalesce(F.sum(bands * F.lit(72)), F.lit(0)).alias("edges"),
+    ).first()
+    return int(row["tiles"]), int(row["edges"])
+
+
+def _join_side(df: DataFrame, size: int, max_bytes: int) -> DataFrame:
+    """Broadcast within the bound; beyond it, a sort-merge join that adaptive execution can split."""
+    return F.broadcast(df) if size <= max_bytes else df.hint("merge")
+
+
 def _crosses(px: Column, py: Column) -> Column:
     x1, y1, x2, y2 = F.col("x1"), F.col("y1"), F.col("x2"), F.col("y2")
     c = (x2 - x1) * (py - y1) - (y2 - y1) * (px - x1)
@@ -150,15 +187,19 @@ def points_in_units(
     units: DataFrame,
     tile: float = DEFAULT_TILE_METRES,
     edges_per_band: int = DEFAULT_EDGES_PER_BAND,
+    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
 ) -> DataFrame:
     """Pairs of points (``cell_id, x, y``) and units that strictly contain them.
 
     Returns distinct ``cell_id, lau_id, lau_name``. ``units`` needs
-    ``lau_id, lau_name, geometry`` with a unique ``lau_id``.
+    ``lau_id, lau_name, geometry`` with a unique ``lau_id``. The tile and edge
+    tables come from the boundaries; their exact sizes are computed from the
+    parts first, and each is broadcast only within ``max_broadcast_bytes``.
     """
     parts = unit_parts(units, edges_per_band)
-    tiles = part_tiles(parts, tile)
-    edges = part_edges(parts)
+    tiles_bytes, edges_bytes = _side_sizes(parts, tile)
+    tiles = _join_side(part_tiles(parts, tile), tiles_bytes, max_broadcast_bytes)
+    edges = _join_side(part_edges(parts), edges_bytes, max_broadcast_bytes)
     t = F.lit(float(tile))
     located = points.where(F.col("x").isNotNull() & F.col("y").isNotNull()).select(
         "cell_id",

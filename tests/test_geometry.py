@@ -160,3 +160,11 @@ def test_invalid_units_are_rejected(spark):
         ("A9", "wrong"): ["geometry not areal"],
         (None, "no id"): ["lau_id null"],
     }
+
+
+def test_shuffled_join_sides_give_the_same_pairs(spark, shapes):
+    rng = random.Random(11)
+    pts = points_df(spark, [(rng.uniform(-2, 36), rng.uniform(-2, 32)) for _ in range(300)])
+    broadcast = S.points_in_units(pts, shapes, tile=3.0)
+    shuffled = S.points_in_units(pts, shapes, tile=3.0, max_broadcast_bytes=0)
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
