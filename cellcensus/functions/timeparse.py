@@ -41,10 +41,16 @@ def parse_iso_timestamp(text: Column) -> Column:
     A column that already holds timestamps is passed through: zone-less values
     are taken as UTC and zoned instants are converted to UTC.
     """
+    # Spark's cast takes "HH:MM" alone but not "HH:MM" before a zone, so
+    # seconds are added where the validated text has none (character 17 is
+    # the seconds' colon when they are present; validated text is short).
+    full = F.when(F.substring(text, 17, 1) == ":", text).otherwise(
+        F.concat(F.substring(text, 1, 16), F.lit(":00"), F.substring(text, 17, 64))
+    )
     # The most common form first, so most rows are matched by one expression.
     with_zone = (
-        F.when(text.rlike(ISO_DATE_TIME_LOCAL), F.concat(text, F.lit("Z")))
-        .when(text.rlike(ISO_DATE_TIME_ZONED), text)
+        F.when(text.rlike(ISO_DATE_TIME_LOCAL), F.concat(full, F.lit("Z")))
+        .when(text.rlike(ISO_DATE_TIME_ZONED), full)
         .when(text.rlike(ISO_DATE), F.concat(text, F.lit("T00:00:00Z")))
     )
     return instant_to_utc_ntz(F.try_to_timestamp(with_zone))

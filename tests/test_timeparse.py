@@ -16,6 +16,9 @@ CASES = [
     ("2024-11-02T12:06:46.130910Z", dt.datetime(2024, 11, 2, 12, 6, 46, 130910)),
     ("2024-11-01 18:28:19.665", dt.datetime(2024, 11, 1, 18, 28, 19, 665000)),
     ("2024-10-24", dt.datetime(2024, 10, 24)),
+    ("2024-10-24T15:39", dt.datetime(2024, 10, 24, 15, 39)),
+    ("2024-10-24T15:39+03:00", dt.datetime(2024, 10, 24, 12, 39)),
+    ("2024-10-24 15:39Z", dt.datetime(2024, 10, 24, 15, 39)),
     ("N/A", None),
     ("1729700000", None),
     ("21.10.2024 10:00", None),
