@@ -151,3 +151,19 @@ def test_lean_plan_acceptance_equals_full_checks(spark, data_root):
         full = plan_cell_checks(raw, stored).where("accepted").select("cell_id", "latitude", "longitude", "date")
         lean = accepted_plan_cells(raw, stored)
         assert sorted(map(tuple, full.collect())) == sorted(map(tuple, lean.collect()))
+
+
+def test_date_filters_prune_stored_event_partitions(spark, inputs, workdir):
+    import contextlib
+    import io
+
+    inp, seed_ev, seed_ce = inputs
+    store = Store(f"{workdir}/pruned", seed_events=seed_ev, seed_cells=seed_ce)
+    daily_load(spark, inp, store, DAY1)
+    df = store.loaded_events(spark).where(F.col("date") == F.lit(dt.date(2024, 1, 1)))
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    plan = out.getvalue()
+    assert "PartitionFilters" in plan and "date" in plan.split("PartitionFilters")[1].splitlines()[0]
+    assert df.count() == 4
