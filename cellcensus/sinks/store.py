@@ -124,10 +124,14 @@ class Store:
         )
 
     def mark_run(self, spark: SparkSession, run: str) -> None:
-        """Record the highest id a finished load wrote."""
+        """Record the highest id a finished load wrote, reading it back from the store."""
         top = self.loaded_events(spark).where(F.col("run") == run).agg(F.max("id").alias("m")).first()["m"]
         self._write_mark(spark, run, top)
 
+    def record_mark(self, spark: SparkSession, run: str, max_id: int | None) -> None:
+        """Record the highest id a finished load wrote, when the load already knows it."""
+        self._write_mark(spark, run, max_id)
+
     # writes ---------------------------------------------------------
     @staticmethod
     def new_run() -> str:
