@@ -30,7 +30,7 @@ from cellcensus.plans.loading import assign_event_ids
 from cellcensus.schemas import RAW_CELLS, RAW_EVENTS
 from cellcensus.session import broadcast_if_small, materialize
 from cellcensus.sinks.store import Store
-from cellcensus.sources.deliveries import delivery_day_column, is_missing_path
+from cellcensus.sources.deliveries import delivery_day_column, is_missing_path, scan_day
 
 # ---------------------------------------------------------------- sources
 
@@ -201,15 +201,17 @@ def stream_cell_plan_ingest(
 ) -> StreamingQuery:
     """Continuously load delivered cell plans, day by day, the first stored position winning.
 
-    Each delivery day in a micro-batch is checked against the cells stored so
-    far (without that day's own earlier attempt) and written under its day,
-    replacing any earlier attempt of the same day.
+    The stream tells which delivery days received files. Each such day is then
+    checked as a whole, from its complete delivery folder, against the cells
+    stored so far (without that day's own earlier result) and written under
+    its day, replacing the earlier result; a day delivered in several files
+    therefore ends up checked over all of them.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = [r["d"] for r in batch.select(delivery_day_column().alias("d")).distinct().orderBy("d").collect()]
         for day in days:
-            rows = batch.where(delivery_day_column() == F.lit(day))
+            rows = scan_day(spark, source, day, RAW_CELLS)
             checked = C.validate_cells(rows, store.cells(spark, excluding_day=day))
             run = "stream"
             store.write_cells(checked.where(F.size("reasons") == 0).drop("reasons"), day, run, replace=True)

@@ -91,3 +91,17 @@ def test_event_ingest_and_quarantine_lose_nothing_across_restart(spark, folders)
     rejected = validate_events(all_raw(spark)).where(F.size("reasons") > 0)
     assert quarantined.count() == rejected.count() == 3
     assert bag(quarantined, "timestamp") == [("2024-10-21 09:00:00",), ("2024-10-23 01:00:00",), ("N/A",)]
+
+
+def test_cell_stream_checks_a_day_split_over_files(spark, folders):
+    ce = "cell_id string, latitude double, longitude double, date string"
+    day = DAYS[0]
+    spark.createDataFrame([("c1", 58.0, 25.0, "2024-10-21"), ("c2", 58.1, 25.1, "2024-10-21")], ce).coalesce(1).write.mode(
+        "append"
+    ).parquet(day_directory(folders["src"], day))
+    spark.createDataFrame([("c2", 58.2, 25.2, "2024-10-21"), ("c3", 58.3, 25.3, "2024-10-21")], ce).coalesce(1).write.mode(
+        "append"
+    ).parquet(day_directory(folders["src"], day))
+    store = Store(folders["store"])
+    jobs.run_to_end(jobs.stream_cell_plan_ingest(spark, folders["src"], store, folders["ck"]))
+    assert sorted(r.cell_id for r in store.cells(spark).collect()) == ["c1", "c3"]
