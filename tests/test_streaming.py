@@ -105,3 +105,28 @@ def test_cell_stream_checks_a_day_split_over_files(spark, folders):
     store = Store(folders["store"])
     jobs.run_to_end(jobs.stream_cell_plan_ingest(spark, folders["src"], store, folders["ck"]))
     assert sorted(r.cell_id for r in store.cells(spark).collect()) == ["c1", "c3"]
+
+
+def test_unit_stream_equals_batch(spark, folders):
+    from builders import feature, features_df, rect
+    from cellcensus.operators import spatial as S
+    from cellcensus.operators.checks import accepted_units
+
+    for day in DAYS:
+        deliver(spark, folders["src"], day)
+    cells = spark.createDataFrame(
+        [("c1", 59.44, 24.75), ("c2", 59.42, 24.80), ("c3", 58.38, 26.72), ("c4", 58.39, 24.50)],
+        "cell_id string, latitude double, longitude double",
+    )
+    units = accepted_units(features_df(spark, [
+        feature("0001", "EE", "North", "Polygon", [rect(5140000, 4110000, 5170000, 4140000)]),
+        feature("0002", "EE", "South", "Polygon", [rect(5280000, 4020000, 5300000, 4050000)]),
+    ]))
+    lookup = S.cells_in_units(cells, units)
+    jobs.run_to_end(jobs.stream_unique_users_per_unit(spark, folders["src"], lookup, folders["log"], folders["ck"]))
+    schema = T.StructType([T.StructField("lau_id", T.StringType()), T.StructField("lau_name", T.StringType()),
+                           T.StructField("date", T.DateType()), T.StructField("unique_user_count", T.LongType())])
+    got = jobs.read_latest_counts(spark, folders["log"], ["lau_id", "lau_name", "date"], "unique_user_count", schema)
+    want = A.unit_user_counts(accepted_events(all_raw(spark)), lookup)
+    cols = ("lau_id", "lau_name", "date", "unique_user_count")
+    assert bag(got, *cols) == bag(want, *cols) and got.count() > 0
