@@ -89,6 +89,18 @@ def read_latest_counts(
     return log.groupBy(*keys).agg(F.max(value).alias(value)).select(*schema.fieldNames())
 
 
+def compact_update_log(
+    spark: SparkSession, log_path: str, keys: list[str], value: str, schema: T.StructType, output: str
+) -> DataFrame:
+    """Write the current counts of an update log as a table and return it read back.
+
+    Readers can then use the compact table instead of folding the whole log;
+    the log itself stays untouched, so compaction can run while the stream does.
+    """
+    read_latest_counts(spark, log_path, keys, value, schema).write.mode("overwrite").parquet(output)
+    return spark.read.schema(schema).parquet(output)
+
+
 def _accepted(stream: DataFrame) -> DataFrame:
     return C.accepted_events(stream)
 

@@ -56,6 +56,8 @@ def test_users_per_hour_survives_restart(spark, folders):
     got = jobs.read_latest_counts(spark, folders["log"], ["hour"], "user_count", schema)
     want = A.users_per_hour(accepted_events(all_raw(spark)))
     assert bag(got, "hour", "user_count") == bag(want, "hour", "user_count")
+    compact = jobs.compact_update_log(spark, folders["log"], ["hour"], "user_count", schema, folders["out"])
+    assert bag(compact, "hour", "user_count") == bag(want, "hour", "user_count")
 
 
 def test_events_and_locations_streams(spark, folders):
