@@ -30,21 +30,18 @@ from cellcensus.llm.tables import extended, fresh, only_column
 #: Perfect difference sets by period: every non-zero remainder is a difference of two members.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 21: (0, 1, 4, 14, 16), 31: (0, 1, 3, 8, 12, 18)}
 
-SIGHTINGS = pa.schema(
-    [("key", pa.int64()), ("tag", pa.int32()), ("doc", pa.int64()), ("start", pa.int32()), ("stop", pa.int32()), ("low", pa.int64()), ("high", pa.int64())]
-)
-SIGHTINGS_SQL = "key long, tag int, doc long, start int, stop int, low long, high long"
+SIGHTINGS = "key long, doc long, place long"
 
-#: Tag of rows whose answer is known already; real keys have tags from 0.
-KNOWN = -1
-_SECOND_BASE = 0x9E3779B97F4A7C15
+#: A place packs the first position of a span, its length less one, and whether its answer is known.
+WIDTH = 31
+KNOWN = 1 << 2 * WIDTH
 
 
 def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Cut each word covered by a window that also starts in a document with a smaller id.
 
     Words stand between ASCII white space and are compared byte for byte. All windows are
-    judged on the texts as given. A cut word goes with the white space after it; the rest
+    judged on the texts as given and told apart by 64-bit hashes. A cut word goes with the white space after it; the rest
     of the text stays as it is, and texts without cuts are unchanged. Adds ``n_words`` and
     ``n_removed`` (columns of these names are replaced). Null texts stay null with zero
     words; rows with a null id are kept unchanged and not compared; rows that repeat an id
@@ -57,62 +54,57 @@ def without_repeats(docs: DataFrame, window: int = 50, id_col: str = "doc_id", t
     spans = fresh(docs, "_spans")
 
     anchors = docs.where(F.col(f"`{id_col}`").isNotNull()).select(F.col(f"`{id_col}`").cast("long").alias("doc"), F.col(f"`{text}`").alias("text"))
-    anchors = anchors.mapInArrow(_anchor_sightings(window, period), SIGHTINGS_SQL)
+    anchors = anchors.mapInArrow(_anchor_sightings(window, period), SIGHTINGS)
     candidates = _with_spans(docs, _held_elsewhere(anchors, "low < high"), id_col, spans)
-    windows = candidates.mapInArrow(_window_sightings(window, period, id_col, text, spans), SIGHTINGS_SQL)
+    windows = candidates.mapInArrow(_window_sightings(window, period, id_col, text, spans), SIGHTINGS)
     repeated = _with_spans(docs, _held_elsewhere(windows, "low < doc"), id_col, spans)
 
     return repeated.mapInArrow(_cut(window, text, spans), extended(docs, "n_words long, n_removed long"))
 
 
 def _held_elsewhere(sightings: DataFrame, rule: str) -> DataFrame:
-    """Spans of each document whose key follows the rule on the smallest and largest holder's id."""
-    same = Window.partitionBy("key", "tag")
-    found = sightings.withColumns({"low": F.min("low").over(same), "high": F.max("high").over(same)})
-    found = found.where((F.col("tag") == KNOWN) | F.expr(rule))
-    return found.groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+    """Places of each document whose key follows the rule on the smallest and largest holder's id."""
+    same = Window.partitionBy("key")
+    found = sightings.withColumns({"low": F.min("doc").over(same), "high": F.max("doc").over(same)})
+    found = found.where((F.col("place") >= KNOWN) | F.expr(rule))
+    return found.groupBy("doc").agg(F.collect_list("place").alias("places"))
 
 
 def _with_spans(docs: DataFrame, found: DataFrame, id_col: str, spans: str) -> DataFrame:
-    found = found.select(F.col("doc").alias(f"{spans}doc"), F.col("spans").alias(spans))
+    found = found.select(F.col("doc").alias(f"{spans}doc"), F.col("places").alias(spans))
     return docs.join(found, F.col(f"`{id_col}`") == F.col(f"{spans}doc"), "left").drop(f"{spans}doc")
 
 
-def _sightings(hashes: np.ndarray, tags: np.ndarray, docs: np.ndarray, places: np.ndarray, smaller: bool) -> pa.RecordBatch:
+def _sightings(hashes: np.ndarray, docs: np.ndarray, places: np.ndarray, smaller: bool) -> pa.RecordBatch:
     """Rows for the keys of one batch; ``docs`` ascends, and so do the places in each document.
 
     ``smaller``: a sighting is settled if a smaller id holds its key, else if any other id does.
-    Settled sightings leave as spans of neighbouring places. One unsettled row stands for each key.
+    Settled sightings leave as spans of neighbouring places, under their document's id as a key.
+    For each key go on the sighting of the smallest id and, if others count too, of the largest.
     """
     order = np.argsort(hashes, kind="stable")
-    hashes, tags, docs, places = hashes[order], tags[order], docs[order], places[order]
+    hashes, docs, places = hashes[order], docs[order], places[order]
     new_key = np.append(True, hashes[1:] != hashes[:-1])[: len(hashes)]
     new_pair = new_key | np.append(True, docs[1:] != docs[:-1])[: len(hashes)]
-    hashes, tags, docs, places, new_key = (x[new_pair] for x in (hashes, tags, docs, places, new_key))
+    hashes, docs, places, new_key = (x[new_pair] for x in (hashes, docs, places, new_key))
     heads = np.flatnonzero(new_key)
+    tails = np.append(heads[1:], len(docs))[: len(heads)] - 1
     group = np.cumsum(new_key) - 1
-    low, high = docs[heads], docs[np.append(heads[1:], len(docs)) - 1]
-    settled = docs > low[group] if smaller else (low < high)[group]
+    settled = docs > docs[heads][group] if smaller else (heads < tails)[group]
+    sent = heads if smaller else np.concatenate([heads, tails[heads < tails]])
 
     known_doc, known_place = docs[settled], places[settled]
     order = np.lexsort((known_place, known_doc))
     known_doc, known_place = known_doc[order], known_place[order]
     breaks = (np.diff(known_doc) != 0) | (np.diff(known_place) != 1)
     firsts = np.flatnonzero(np.append(True, breaks)[: len(known_doc)])
-    lasts = np.append(firsts[1:], len(known_doc))[: len(firsts)] - 1
-    span_doc, start, stop = known_doc[firsts], known_place[firsts], known_place[lasts] + 1
-
-    spread = flat.mix(span_doc.astype(np.uint64) * np.uint64(_SECOND_BASE) + start.astype(np.uint64)).view(np.int64)
+    lengths = np.diff(np.append(firsts, len(known_doc)))
     columns = [
-        np.concatenate([hashes[heads].view(np.int64), spread]),
-        np.concatenate([tags[heads], np.full(len(firsts), KNOWN)]).astype(np.int32),
-        np.concatenate([low, span_doc]),
-        np.concatenate([places[heads], start]).astype(np.int32),
-        np.concatenate([places[heads] + 1, stop]).astype(np.int32),
-        np.concatenate([low, span_doc]),
-        np.concatenate([high, span_doc]),
+        np.concatenate([hashes[sent].view(np.int64), known_doc[firsts]]),
+        np.concatenate([docs[sent], known_doc[firsts]]),
+        np.concatenate([places[sent], known_place[firsts] | (lengths - 1) << WIDTH | KNOWN]),
     ]
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], schema=SIGHTINGS)
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "doc", "place"])
 
 
 def _places(words: flat.Words) -> np.ndarray:
@@ -146,7 +138,7 @@ def _anchor_sightings(window: int, period: int):
                 at, keys, count, first = _anchors(words, flat.word_hashes(words), window, period)
                 docs = np.repeat(part.column("doc").to_numpy(), count)
                 places = np.arange(len(at)) - np.repeat(first, count)
-                yield _sightings(keys, np.zeros(len(at), np.int32), docs, places, smaller=False)
+                yield _sightings(keys, docs, places, smaller=False)
 
     return run
 
@@ -154,9 +146,10 @@ def _anchor_sightings(window: int, period: int):
 def _marked(column: pa.Array, sizes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """True at each place that a text's spans cover; texts have ``sizes`` places from ``offsets`` on."""
     lists = pc.fill_null(pc.list_value_length(column), 0).to_numpy()
-    spans = column.flatten()
+    places = column.flatten().to_numpy()
     text = np.repeat(np.arange(len(sizes)), lists)
-    start, stop = (np.minimum(spans.field(i).to_numpy(zero_copy_only=False), sizes[text]) + offsets[text] for i in (0, 1))
+    start, more = places & (1 << WIDTH) - 1, places >> WIDTH & (1 << WIDTH) - 1
+    start, stop = (np.minimum(x, sizes[text]) + offsets[text] for x in (start, start + more + 1))
     steps = np.zeros(int(sizes.sum()) + 1, np.int64)
     np.add.at(steps, start, 1)
     np.add.at(steps, stop, -1)
@@ -165,7 +158,7 @@ def _marked(column: pa.Array, sizes: np.ndarray, offsets: np.ndarray) -> np.ndar
 
 def _and_equals(marked: np.ndarray, hashes: np.ndarray, texts: np.ndarray) -> np.ndarray:
     """Marks the other places of a text that hold the hash of a marked one."""
-    keys = hashes + texts.astype(np.uint64) * np.uint64(_SECOND_BASE)
+    keys = hashes + flat.mix(texts.astype(np.uint64) + np.uint64(1))
     return np.isin(keys, keys[marked])
 
 
@@ -187,9 +180,8 @@ def _window_sightings(window: int, period: int, id_col: str, text: str, spans: s
                 start = np.flatnonzero(_room(words) >= window)
                 start = start[seen[start + period] > seen[start]]
                 keys = flat.range_hashes(hashes, start, start + window)
-                tags = flat.range_hashes(hashes, start, start + window, _SECOND_BASE) >> np.uint64(33)
                 docs = part.column("doc").cast(pa.int64()).to_numpy()[words.texts()[start]]
-                yield _sightings(keys, tags.astype(np.int32), docs, _places(words)[start], smaller=True)
+                yield _sightings(keys, docs, _places(words)[start], smaller=True)
 
     return run
 
