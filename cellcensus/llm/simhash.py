@@ -5,9 +5,10 @@ A fingerprint has 64 bits; two texts are linked if theirs differ in at most
 are dealt into parts, correlated bits together, and part i gets a threshold t_i so
 that the sum of (t_i + 1) is max_bits + 1. Two linked fingerprints then agree on
 some part up to its threshold. The thresholds are unequal where that is cheaper:
-dynamic programming chooses them from the candidates that each part would bring.
+dynamic programming chooses them from the candidates that each part would bring. What
+agrees on a part is probed again by parts of the other bits.
 
-Fingerprints that share no part with another one end there. For the others, every
+Fingerprints that share no probe with another one end there. For the others, every
 fingerprint names itself and its 64 one-bit neighbours; two fingerprints that name
 the same value differ in two bits at most, and no value is named by more than 65
 of them. So a large group of near-copies is linked through small groups, and its
@@ -18,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -105,14 +107,14 @@ def bit_agreement(prints: DataFrame) -> tuple[int, np.ndarray]:
     return int(out[BITS, BITS]), out[:BITS, :BITS]
 
 
-def correlated_parts(n: int, together: np.ndarray, parts: int) -> list[list[int]]:
+def correlated_parts(n: int, together: np.ndarray, parts: int, bits: list[int]) -> list[list[int]]:
     """Deal the bits into parts of equal width, each grown from its most correlated neighbours."""
     share = together / max(n, 1)
     mean = np.diag(share)
     spread = np.sqrt(np.maximum(mean * (1 - mean), 1e-12))
     correlation = np.abs(share - np.outer(mean, mean)) / np.outer(spread, spread)
     np.fill_diagonal(correlation, 0)
-    free, out = set(range(BITS)), []
+    free, out = set(bits), []
     for k in range(parts):
         width = len(free) // (parts - k)
         rest = sorted(free)
@@ -125,19 +127,19 @@ def correlated_parts(n: int, together: np.ndarray, parts: int) -> list[list[int]
     return out
 
 
-def part_costs(n: int, together: np.ndarray, part: list[int], most: int) -> list[float]:
-    """Cost of each threshold from -1 (part unused) to ``most``: index rows plus expected candidates to verify."""
-    ones = np.diag(together)[part] / max(n, 1)
-    equal = ones**2 + (1 - ones) ** 2
-    apart = np.zeros(most + 1)
-    apart[0] = 1.0
+def part_costs(n: int, equal: np.ndarray, others: float, most: int) -> list[float]:
+    """Cost of each threshold from -1 (part unused) to ``most``: index rows plus candidates to probe again.
+
+    ``equal``: chance that two fingerprints agree on each bit of the part; ``others``: how many
+    fingerprints each is compared with.
+    """
+    apart = np.append(1.0, np.zeros(most))
     for p in equal:
         apart = apart * p + np.append(0, apart[:-1]) * (1 - p)
-    costs, masks = [0.0], 0
+    costs = [0.0]
     for t in range(most + 1):
-        masks = len(list(combinations(part, t)))
-        mates = n * -np.expm1(-n * apart[: t + 1].sum())
-        costs.append(n * masks + (BITS + 1) * mates)
+        candidates = -n * np.expm1(-others * apart[: t + 1].sum())
+        costs.append(n * comb(len(equal), t) + (most + 1) * candidates)
     return costs
 
 
@@ -156,17 +158,30 @@ def thresholds(costs: list[list[float]], max_bits: int) -> tuple[float, list[int
 
 
 def probe_masks(n: int, together: np.ndarray, max_bits: int) -> list[int]:
-    """Bits to compare exactly in each probe; linked fingerprints agree on one of these masks at least."""
-    plans = []
-    for count in range(1, max_bits + 3):
-        parts = correlated_parts(n, together, count)
-        cost, chosen = thresholds([part_costs(n, together, p, max_bits) for p in parts], max_bits)
-        plans.append((cost, count, [(p, t) for p, t in zip(parts, chosen, strict=True) if t >= 0]))
-    masks = []
-    for part, t in min(plans)[2]:
-        for left_out in combinations(part, t):
-            masks.append(sum(1 << b for b in part if b not in left_out))
-    return masks
+    """Sets of bits to compare exactly; linked fingerprints agree on all bits of one set at least.
+
+    Fingerprints that agree on a part may still differ in ``max_bits`` of the other bits, so the
+    principle holds again for those. Sets are extended that way until fewer than one fingerprint
+    in a hundred meets another by chance, which keeps the candidates in proportion to the input.
+    """
+    ones = np.diag(together) / max(n, 1)
+    equal = ones**2 + (1 - ones) ** 2
+    sets: list[list[int]] = [[]]
+    while True:
+        longer = []
+        for known in sets:
+            rest = [b for b in range(BITS) if b not in known]
+            others = n * float(np.prod(equal[known]))
+            plans = []
+            for count in range(1, max_bits + 3):
+                parts = correlated_parts(n, together, count, rest)
+                cost, chosen = thresholds([part_costs(n, equal[p], others, max_bits) for p in parts], max_bits)
+                plans.append((cost, count, [(p, t) for p, t in zip(parts, chosen, strict=True) if t >= 0]))
+            for part, t in min(plans)[2]:
+                longer += [sorted({*known, *part} - {*left_out}) for left_out in combinations(part, t)]
+        sets = longer
+        if n * sum(float(np.prod(equal[s])) for s in sets) < 0.01 or min(map(len, sets)) > BITS - 4 * (max_bits + 1):
+            return sorted({sum(1 << b for b in s) for s in sets})
 
 
 def _signed(value: int) -> int:
