@@ -67,8 +67,8 @@ def count_words(training: DataFrame, frequent: int, classed: int) -> tuple[Count
     words = written(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = training.count()
-    top = words.orderBy(F.desc("n"), "word").limit(frequent).toPandas()
-    head, n = top["word"].to_numpy(np.int64), top["n"].to_numpy(np.int64)
+    top = words.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
+    head, n = top["word"].to_numpy(), top["n"].to_numpy()
     order = np.argsort(head)
     code = np.full(len(head), RARE)
     code[:classed] = np.arange(min(classed, len(head))) + RARE + 1
@@ -139,9 +139,9 @@ def _contexts(classes: np.ndarray, n_classes: int):
 
 def _count_contexts(coded: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
     cells = coded.mapInArrow(_contexts(classes, n_classes), "cell long, before long, after long")
-    cells = cells.groupBy("cell").agg(F.sum("before").alias("before"), F.sum("after").alias("after")).toPandas()
+    cells = cells.groupBy("cell").agg(F.sum("before").alias("before"), F.sum("after").alias("after")).toArrow()
     out = np.zeros((2, len(classes) * n_classes))
-    out[:, cells["cell"].to_numpy(np.int64)] = cells[["before", "after"]].to_numpy().T
+    out[:, cells["cell"].to_numpy()] = cells["before"].to_numpy(), cells["after"].to_numpy()
     return tuple(out.reshape(2, len(classes), n_classes))
 
 
