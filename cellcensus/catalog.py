@@ -13,6 +13,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cellcensus.sinks.store import Store
+
 RAW_EVENTS = "raw_events"
 RAW_CELLS = "raw_cells"
 LAU_FEATURES = "lau_features"
@@ -21,10 +23,14 @@ STORED_CELLS = "stored_cells"
 
 
 class Warehouse:
-    """Input tables under one base folder, each at ``{base}/{name}.parquet``."""
+    """Input tables under one base folder, each at ``{base}/{name}.parquet``.
+
+    Given a ``Store`` instead, the stored tables are those that its loads wrote.
+    """
 
-    def __init__(self, base: str):
-        self.base = base.rstrip("/")
+    def __init__(self, base: str | Store):
+        self.store = base if isinstance(base, Store) else None
+        self.base = base.root if isinstance(base, Store) else base.rstrip("/")
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}.parquet"
@@ -42,10 +48,10 @@ class Warehouse:
         return self.read(spark, LAU_FEATURES)
 
     def stored_events(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, STORED_EVENTS)
+        return self.store.events(spark) if self.store else self.read(spark, STORED_EVENTS)
 
     def stored_cells(self, spark: SparkSession) -> DataFrame:
-        return self.read(spark, STORED_CELLS)
+        return self.store.cells(spark) if self.store else self.read(spark, STORED_CELLS)
 
 
 def warehouse(base: str | os.PathLike) -> Warehouse:

@@ -76,7 +76,7 @@ def rings_closed(parts: Column) -> Column:
 
 
 def part_count(parts: Column) -> Column:
-    return F.size(parts)
+    return F.array_size(parts)
 
 
 def ring_count(parts: Column) -> Column:

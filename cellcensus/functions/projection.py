@@ -114,19 +114,6 @@ _A4 = 23.0 * _E4 / 360.0 + 251.0 * _E6 / 3780.0
 _A6 = 761.0 * _E6 / 45360.0
 
 
-def unproject_point(x: float, y: float) -> tuple[float, float]:
-    """Latitude and longitude in degrees of an EPSG:3035 point, in plain Python."""
-    dx, dy = x - FALSE_EASTING, y - FALSE_NORTHING
-    rho = math.hypot(dx / _D, _D * dy)
-    if rho == 0.0:
-        return ORIGIN_LAT_DEG, ORIGIN_LON_DEG
-    c = 2.0 * math.asin(min(1.0, rho / (2.0 * _RQ)))
-    beta = math.asin(max(-1.0, min(1.0, math.cos(c) * _SIN_B0 + _D * dy * math.sin(c) * _COS_B0 / rho)))
-    lam = math.atan2(dx * math.sin(c), _D * rho * _COS_B0 * math.cos(c) - _D * _D * dy * _SIN_B0 * math.sin(c))
-    phi = beta + _A2 * math.sin(2 * beta) + _A4 * math.sin(4 * beta) + _A6 * math.sin(6 * beta)
-    return math.degrees(phi), ORIGIN_LON_DEG + math.degrees(lam)
-
-
 def laea_3035_inverse(x: Column, y: Column) -> tuple[Column, Column]:
     """Latitude and longitude columns in degrees for EPSG:3035 easting and northing."""
     dx = x - F.lit(FALSE_EASTING)

@@ -19,11 +19,11 @@ import datetime as dt
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
-ISO_DATE_TIME_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?$"
-ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
+ISO_DATE_TIME_LOCAL = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?\z"
+ISO_DATE_TIME_ZONED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)\z"
 # A plan date: an ISO date, optionally followed by a time part that is ignored.
-PLAN_DATE = r"^(\d{4}-\d{2}-\d{2})([T ]\d{2}:\d{2}.*)?$"
+PLAN_DATE = r"^(\d{4}-\d{2}-\d{2})([T ]\d{2}:\d{2}.*)?\z"
 
 def epoch_ntz() -> Column:
     """The Unix epoch as a zone-less timestamp."""

@@ -12,38 +12,20 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.functions.timeparse import hour_of
 from cellcensus.session import DEFAULT_BROADCAST_BYTES, broadcast_if_small, estimated_bytes, materialize
 
-# Relative standard deviation for approximate distinct counts, and the estimate
-# below which a group is counted exactly instead. HyperLogLog++ loses a whole
-# element when two share a register, which is more than 5% of a group of fewer
-# than 20; above 100 the 1% deviation keeps every group well within 5%.
-APPROX_RSD = 0.01
-EXACT_BELOW = 100
+# Registers of a distinct-count sketch, as a power of two: about 1% error for
+# large groups, and next to none for small ones, at up to 16 KB a group and task.
+SKETCH_BITS = 14
 
 
-def approx_distinct_by(
-    df: DataFrame, keys: list[str], value: str, alias: str, rsd: float = APPROX_RSD, exact_below: int = EXACT_BELOW
-) -> DataFrame:
-    """Distinct ``value`` per group: a HyperLogLog++ estimate, exact for small groups.
-
-    One aggregate of fixed-size sketches estimates every group; groups whose
-    estimate is below ``exact_below`` are then counted exactly over just their
-    rows (a semi-join on the small groups' keys), so the relative error bound
-    holds for small groups too.
-    """
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias(alias))
-    small = est.where(F.col(alias) < exact_below).select(*keys)
-    exact = (
-        df.join(small, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(F.count_distinct(value).alias(alias))
-    )
-    return est.where(F.col(alias) >= exact_below).unionByName(exact)
+def approx_distinct(value: str) -> Column:
+    """Estimated distinct values of a group from one mergeable sketch, combined map-side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, SKETCH_BITS))
 
 
 def events_per_hour(events: DataFrame) -> DataFrame:
@@ -60,10 +42,9 @@ def users_per_hour(events: DataFrame) -> DataFrame:
     )
 
 
-def approx_users_per_hour(events: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """``hour, user_count`` estimated within 5%: sketches per hour, exact for small hours."""
-    hours = events.select(hour_of(F.col("timestamp")).alias("hour"), "user_id")
-    return approx_distinct_by(hours, ["hour"], "user_id", "user_count", rsd)
+def approx_users_per_hour(events: DataFrame) -> DataFrame:
+    """``hour, user_count`` estimated within 5%, from one sketch per hour."""
+    return events.groupBy(hour_of(F.col("timestamp")).alias("hour")).agg(approx_distinct("user_id").alias("user_count"))
 
 
 def locations_per_user(events: DataFrame) -> DataFrame:
@@ -84,8 +65,7 @@ def location_count_histogram(locations: DataFrame) -> DataFrame:
 
 def events_with_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     """Every event whose cell is in the plan, with the cell's position; plan dates ignored."""
-    positions = materialize(cells.select("cell_id", "latitude", "longitude"))
-    positions = broadcast_if_small(positions, F.octet_length("cell_id") + F.lit(32))
+    positions = broadcast_if_small(cells.select("cell_id", "latitude", "longitude"), F.octet_length("cell_id") + F.lit(32))
     return events.join(positions, "cell_id", "inner").select(
         "id", "user_id", "cell_id", "timestamp", "date", "latitude", "longitude"
     )
@@ -94,7 +74,7 @@ def events_with_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
 def events_at_unknown_cells(events: DataFrame, cells: DataFrame) -> DataFrame:
     """Per event date: all events, events at cells missing from the plan, and distinct such cells."""
     known = cells.select("cell_id").distinct().withColumn("_known", F.lit(True))
-    known = broadcast_if_small(materialize(known), F.octet_length("cell_id") + F.lit(16))
+    known = broadcast_if_small(known, F.octet_length("cell_id") + F.lit(16))
     flagged = events.select("date", "cell_id").join(known, "cell_id", "left")
     unknown = F.col("_known").isNull()
     return flagged.groupBy("date").agg(
@@ -128,25 +108,6 @@ def _lookup_sides(cell_units: DataFrame, max_broadcast_bytes: int) -> tuple[Data
     return cells, names, False
 
 
-def events_in_units(
-    events: DataFrame,
-    cell_units: DataFrame,
-    max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES,
-) -> DataFrame:
-    """``lau_id, date, user_id`` for events at cells inside units.
-
-    ``cell_units`` is the cell-to-unit lookup (``cell_id, lau_id, lau_name``).
-    It is derived from the cell plan, so it is materialized once in the shared
-    checkpoint folder and measured: within the bound it is broadcast and the
-    event table is never shuffled for the join. Beyond it, events are first
-    reduced to distinct (cell, date, user) rows, which shrinks the shuffle and
-    bounds what a busy cell contributes, and the join is left to a shuffled
-    join that adaptive execution may split when a cell is skewed.
-    """
-    cells, _, small = _lookup_sides(cell_units, max_broadcast_bytes)
-    return _located(events, cells, small)
-
-
 GRAINS = ("date", "hour")
 
 
@@ -171,15 +132,17 @@ def unit_user_counts(
 
     A user counts once in each unit visited. Shuffles carry only the unit id;
     names are attached to the small result from the lookup's distinct units.
-    With ``approx`` the counts are estimated within 5% (see ``approx_distinct_by``).
+    The cell-to-unit lookup is materialized once and measured: within the
+    bound it is broadcast and the events are not shuffled for the join. Beyond
+    it, events are first reduced to distinct (cell, date, user) rows, which
+    bounds what a busy cell contributes to the shuffled join.
+    With ``approx`` the counts are estimated within 5% from sketches.
     With ``grain="hour"`` the time column is the calendar ``hour`` instead.
     """
     cells, names, small = _lookup_sides(cell_units, max_broadcast_bytes)
     located = _located(events, cells, small, grain)
-    if approx:
-        counts = approx_distinct_by(located, ["lau_id", grain], "user_id", "unique_user_count")
-    else:
-        counts = located.groupBy("lau_id", grain).agg(F.count_distinct("user_id").alias("unique_user_count"))
+    users = approx_distinct("user_id") if approx else F.count_distinct("user_id")
+    counts = located.groupBy("lau_id", grain).agg(users.alias("unique_user_count"))
     return counts.join(names, "lau_id").select("lau_id", "lau_name", grain, "unique_user_count")
 
 

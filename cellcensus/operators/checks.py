@@ -276,8 +276,8 @@ def stored_table_checks(stored_events: DataFrame, stored_cells: DataFrame) -> Da
     cell_cols = ["cell_id", "latitude", "longitude", "date"]
     cell_null = F.greatest(*[F.col(c).isNull() for c in cell_cols])
     lat, lon = F.col("latitude"), F.col("longitude")
-    out_of_range = (lat.isNotNull() & lon.isNotNull()) & (
-        F.isnan(lat) | F.isnan(lon) | (lat < -90) | (lat > 90) | (lon < -180) | (lon > 180)
+    out_of_range = F.coalesce(F.isnan(lat) | (F.abs(lat) > 90), F.lit(False)) | F.coalesce(
+        F.isnan(lon) | (F.abs(lon) > 180), F.lit(False)
     )
     ce = stored_cells.agg(
         F.count_if(cell_null).alias("null"),

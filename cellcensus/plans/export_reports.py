@@ -39,11 +39,11 @@ def export_users_per_hour_json(spark: SparkSession, base_dir: str) -> DataFrame:
     return _read_back(spark, path, T.StructType([T.StructField("hour", T.StringType()), T.StructField("user_count", T.LongType())]), ["hour"])
 
 
-def export_locations_per_user_json(spark: SparkSession, base_dir: str, id_format: str = "hex") -> DataFrame:
+def export_locations_per_user_json(spark: SparkSession, base_dir: str, id_format: str = "utf8") -> DataFrame:
     """Distinct cells per user and day as JSON lines, user ids as text.
 
-    The stored ids include raw bytes that are not UTF-8, so the report uses
-    hex; ``id_format="utf8"`` fails on such ids instead of garbling them.
+    ``id_format="utf8"`` fails on ids that are not valid UTF-8 instead of
+    garbling them; ``"hex"`` takes any bytes.
     """
     locations = A.locations_per_user(Warehouse(base_dir).stored_events(spark))
     records = X.locations_per_user_records(locations, id_format)
@@ -54,6 +54,11 @@ def export_locations_per_user_json(spark: SparkSession, base_dir: str, id_format
     return _read_back(spark, path, schema, ["date", F.desc("location_count"), "user_id"])
 
 
+def export_locations_per_user_hex_json(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The same export with user ids in hexadecimal, for tables whose ids are raw bytes."""
+    return export_locations_per_user_json(spark, base_dir, id_format="hex")
+
+
 def export_unit_users_json(spark: SparkSession, base_dir: str, day: dt.date | str | None = None) -> DataFrame:
     """One date's distinct users per unit as JSON lines, by ``lau_id``."""
     d = R.latest_event_date(spark, base_dir) if day is None else date_param(day)

@@ -2,7 +2,8 @@
 
 Each report reads the tables it needs from the warehouse folder (see
 ``cellcensus.catalog``), builds one lazy plan and returns a DataFrame. Reports
-with a parameter take it as a keyword; by default a delivery-day report uses
+on stored tables also take a ``Store`` in place of the folder, and then read what its
+loads wrote. Reports with a parameter take it as a keyword; by default a delivery-day report uses
 the earliest delivery day (the next day to load after the stored tables), and
 a date report uses the latest stored event date.
 """
@@ -60,7 +61,10 @@ def stored_units(spark: SparkSession, base_dir: str, country_code: str = DEFAULT
     The unit table feeds both sides of the spatial join and the unit maps, so
     its parsing and key checks run once per report instead of once per use.
     """
-    return materialize(C.accepted_units(Warehouse(base_dir).lau_features(spark), country_code))
+    tables = Warehouse(base_dir)
+    if tables.store:
+        return tables.store.units(spark).where(F.col("country_code") == country_code)
+    return materialize(C.accepted_units(tables.lau_features(spark), country_code))
 
 
 def stored_cell_units(

@@ -17,7 +17,6 @@ UNITS_TABLE = "local_admin_units"
 CELL_ID_MAX = 255
 LAU_ID_MAX = 50
 LAU_NAME_MAX = 255
-COUNTRY_CODE_MAX = 2
 
 DEFAULT_COUNTRY = "EE"
 UNIT_SRID = 3035
@@ -87,15 +86,6 @@ STORED_UNITS = T.StructType(
     ]
 )
 
-NORMALIZED_EVENTS = T.StructType(
-    [
-        T.StructField("user_id", T.BinaryType()),
-        T.StructField("cell_id", T.StringType()),
-        T.StructField("timestamp", T.TimestampNTZType()),
-        T.StructField("date", T.DateType()),
-    ]
-)
-
 LOAD_COUNTS = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -104,24 +94,3 @@ LOAD_COUNTS = T.StructType(
         T.StructField("rejected_count", T.LongType()),
     ]
 )
-
-# Rejection reasons, in the order they are listed on a rejected row.
-EVENT_REASONS = ("user_id null", "cell_id null", "timestamp null", "cell_id too long")
-CELL_REASONS = (
-    "cell_id null",
-    "latitude null",
-    "longitude null",
-    "date null",
-    "cell_id too long",
-    "cell_id repeated in batch",
-    "cell_id already stored",
-)
-UNIT_REASONS = (
-    "lau_id null",
-    "lau_name null",
-    "lau_id too long",
-    "lau_name too long",
-    "lau_id repeated",
-    "geometry not areal",
-    "ring not closed",
-)

@@ -31,13 +31,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a derived table by checkpointing it to the shared folder.
-
-    Without a configured checkpoint folder the plan is returned as it is.
-    """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    """Cut the lineage of a derived table by checkpointing it to the shared folder."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        root = checkpoint_root(df.sparkSession)
+        if not root:
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that all executors share")
+        context.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
 
 
 def estimated_bytes(df: DataFrame, width: Column) -> int:

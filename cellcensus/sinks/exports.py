@@ -22,12 +22,12 @@ class UndecodableIdError(ValueError):
 
 
 def hour_text(c: Column) -> Column:
-    """A zone-less hour as ``YYYY-MM-DD HH:MM:SS``."""
-    return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+    """A zone-less hour as ``YYYY-MM-DD HH:MM:SS``; the session time zone plays no part."""
+    return c.cast("string")
 
 
 def date_text(c: Column) -> Column:
-    return F.date_format(c, "yyyy-MM-dd")
+    return c.cast("string")
 
 
 def user_id_text(user_id: Column, id_format: str) -> Column:
@@ -126,7 +126,7 @@ def write_feature_collection(unit_map: DataFrame, path: str, wgs84: bool = True)
     lines = (
         spark.createDataFrame([(0, "", head), (2, "", "]}")], "k int, lau_id string, value string")
         .unionByName(body)
-        .coalesce(1)
+        .repartition(1)
         .sortWithinPartitions("k", "lau_id")
         .select("value")
     )

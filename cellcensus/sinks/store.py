@@ -43,6 +43,10 @@ CELL_FILES = T.StructType(STORED_CELLS.fields + _LOAD_COLUMNS)
 _MARKS = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("run", T.StringType())])
 
 
+#: Micro-batches of a stream write runs named ``stream-N`` and share one id mark.
+STREAM_RUN = "stream"
+
+
 def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
@@ -112,6 +116,9 @@ class Store:
             self._write_mark(spark, "seed", top)
             known["seed"] = top
         unmarked = self.loaded_events(spark).where(~F.col("run").isin(*known.keys()) if known else F.lit(True))
+        if STREAM_RUN in known:
+            # One mark covers all micro-batches; an unfinished one is written again when its stream resumes.
+            unmarked = unmarked.where(~F.col("run").startswith(f"{STREAM_RUN}-"))
         for r in unmarked.groupBy("run").agg(F.max("id").alias("m")).collect():
             self._write_mark(spark, r["run"], r["m"])
             known[r["run"]] = r["m"]
@@ -123,11 +130,6 @@ class Store:
             self.path("id_marks", f"run={run}")
         )
 
-    def mark_run(self, spark: SparkSession, run: str) -> None:
-        """Record the highest id a finished load wrote, reading it back from the store."""
-        top = self.loaded_events(spark).where(F.col("run") == run).agg(F.max("id").alias("m")).first()["m"]
-        self._write_mark(spark, run, top)
-
     def record_mark(self, spark: SparkSession, run: str, max_id: int | None) -> None:
         """Record the highest id a finished load wrote, when the load already knows it."""
         self._write_mark(spark, run, max_id)
@@ -137,38 +139,22 @@ class Store:
     def new_run() -> str:
         return uuid.uuid4().hex[:12]
 
-    def write_events(
-        self, events: DataFrame, day: dt.date, run: str, replace: bool, files_per_date: int = 64
-    ) -> str:
-        """Write one load's events; ``replace`` overwrites every earlier load of that day.
-
-        Most events of a delivery happened on its day or the day before; they
-        are written straight from the scan tasks, one or two files per task.
-        Late events spread over many dates, and writing them from every task
-        would leave each task with a small file per date, so they alone are
-        clustered by event date and a hash bucket first: at most
-        ``files_per_date`` files per late date, and only the late share of the
-        day is shuffled. The input must be deterministic, since it is read once
-        per part.
+    def write_events(self, events: DataFrame, day: dt.date, run: str, replace: bool) -> str:
+        """Write one load's events in one job; ``replace`` overwrites every earlier load of that day.
+
+        Files become visible when the whole job commits, so a failed load leaves
+        no events behind, and ids assigned above this write are unique.
         """
         target = self.day_path("events", day)
         cols = [c for c in STORED_EVENTS.fieldNames() if c != "date"] + ["date"]
-        rows = events.to(STORED_EVENTS).select(*cols).withColumn("run", F.lit(run))
-        on_time = F.col("date") >= F.lit(day - dt.timedelta(days=1))
-        bucket = F.pmod(F.xxhash64("user_id", "cell_id", "timestamp", "id"), F.lit(files_per_date))
         (
-            rows.where(on_time)
+            events.to(STORED_EVENTS)
+            .select(*cols)
+            .withColumn("run", F.lit(run))
             .write.mode("overwrite" if replace else "append")
             .partitionBy("run", "date")
             .parquet(target)
         )
-        (
-            rows.where(~on_time)
-            .repartition(F.col("date"), bucket)
-            .write.mode("append")
-            .partitionBy("run", "date")
-            .parquet(target)
-        )
         return f"{target}/run={run}"
 
     def write_cells(self, cells: DataFrame, day: dt.date, run: str, replace: bool) -> str:

@@ -1,8 +1,8 @@
 """Structured Streaming jobs over raw deliveries as they land.
 
 Sources are delivery folders (``year=Y/month=M/day=D/*.parquet`` or plain
-Parquet files) read as a file stream, one file per micro-batch by default, in
-arrival order. Every job keeps its progress in a checkpoint folder, so a
+Parquet files) read as a file stream in arrival order; ``files_per_trigger``
+bounds a micro-batch. Every job keeps its progress in a checkpoint folder, so a
 restart resumes after the last committed micro-batch.
 
 Aggregates keep late rows: there is no watermark, because an event may arrive
@@ -19,7 +19,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -29,9 +29,12 @@ from cellcensus.operators import checks as C
 from cellcensus.plans.loading import assign_event_ids
 from cellcensus.schemas import RAW_CELLS, RAW_EVENTS
 from cellcensus.session import broadcast_if_small, materialize
-from cellcensus.sinks.store import Store
+from cellcensus.sinks.store import STREAM_RUN, Store
 from cellcensus.sources.deliveries import delivery_day_column, is_missing_path, scan_day
 
+#: Files that a micro-batch takes at most, unless a job is told otherwise.
+FILES_PER_TRIGGER = 1000
+
 # ---------------------------------------------------------------- sources
 
 
@@ -39,7 +42,7 @@ def delivery_stream(
     spark: SparkSession,
     source: str,
     schema: T.StructType = RAW_EVENTS,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> DataFrame:
     """A file stream over a delivery folder, oldest files first."""
     return (
@@ -106,20 +109,22 @@ def _accepted(stream: DataFrame) -> DataFrame:
 
 
 def stream_events_per_hour(
-    spark: SparkSession, source: str, log_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, log_path: str, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain accepted events per calendar hour, late rows included."""
-    agg = _accepted(delivery_stream(spark, source)).groupBy(hour_of(F.col("timestamp")).alias("hour")).agg(
+    agg = _accepted(delivery_stream(spark, source, files_per_trigger=files_per_trigger)).groupBy(hour_of(F.col("timestamp")).alias("hour")).agg(
         F.count(F.lit(1)).alias("event_count")
     )
     return _start(agg.writeStream.outputMode("update").foreachBatch(_log_updates(log_path)), checkpoint, available_now)
 
 
 def stream_users_per_hour(
-    spark: SparkSession, source: str, log_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, log_path: str, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain exact distinct users per calendar hour, however late the events arrive."""
-    pairs = _accepted(delivery_stream(spark, source)).select(
+    pairs = _accepted(delivery_stream(spark, source, files_per_trigger=files_per_trigger)).select(
         hour_of(F.col("timestamp")).alias("hour"), "user_id"
     ).dropDuplicates(["hour", "user_id"])
     agg = pairs.groupBy("hour").agg(F.count(F.lit(1)).alias("user_count"))
@@ -127,10 +132,11 @@ def stream_users_per_hour(
 
 
 def stream_locations_per_user(
-    spark: SparkSession, source: str, log_path: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, log_path: str, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain exact distinct cells per user and event date."""
-    triples = _accepted(delivery_stream(spark, source)).select("date", "user_id", "cell_id").dropDuplicates(
+    triples = _accepted(delivery_stream(spark, source, files_per_trigger=files_per_trigger)).select("date", "user_id", "cell_id").dropDuplicates(
         ["date", "user_id", "cell_id"]
     )
     agg = triples.groupBy("date", "user_id").agg(F.count(F.lit(1)).alias("location_count"))
@@ -144,6 +150,7 @@ def stream_unique_users_per_unit(
     log_path: str,
     checkpoint: str,
     available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Maintain exact distinct users per unit and event date against a static cell-to-unit lookup.
 
@@ -156,7 +163,7 @@ def stream_unique_users_per_unit(
         lookup, F.octet_length("cell_id") + F.octet_length("lau_id") + F.octet_length("lau_name") + F.lit(32)
     )
     located = (
-        _accepted(delivery_stream(spark, source))
+        _accepted(delivery_stream(spark, source, files_per_trigger=files_per_trigger))
         .select("cell_id", "date", "user_id")
         .join(lookup, "cell_id")
         .select("lau_id", "lau_name", "date", "user_id")
@@ -170,79 +177,76 @@ def stream_unique_users_per_unit(
 
 
 def stream_event_ingest(
-    spark: SparkSession, source: str, store: Store, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, store: Store, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Continuously load accepted raw events into the store; rejected rows go beside them.
 
     Each micro-batch overwrites only its own partitions (``run=stream-N``), so
     a retried batch replaces its earlier attempt. Ids continue above the
-    highest stored id, tracked on the driver between batches.
+    highest stored id, which each batch learns from its own write.
     """
-    high = {"id": None}
+    high: dict[str, int | None] = {"id": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         if high["id"] is None:
             high["id"] = store.max_event_id(spark)
-        run = f"stream-{batch_id}"
+        run = F.lit(f"{STREAM_RUN}-{batch_id}").alias("run")
         checked = C.validate_events(batch.withColumn("load_day", delivery_day_column()), keep=("load_day",))
         accepted = assign_event_ids(checked.where(F.size("reasons") == 0).drop("reasons"), high["id"] + 1)
-        (
-            accepted.withColumn("run", F.lit(run))
-            .select("id", "user_id", "cell_id", "timestamp", "load_day", "run", "date")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_day", "run", "date")
-            .parquet(store.path("events"))
-        )
-        (
-            checked.where(F.size("reasons") > 0)
-            .withColumn("run", F.lit(run))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("load_day", "run")
-            .parquet(store.path("rejected", "events"))
-        )
-        store.mark_run(spark, run)
-        high["id"] = store.max_event_id(spark)
+        seen = Observation()
+        accepted = accepted.observe(seen, F.max("id").alias("top"))
+        _replace_partitions(accepted.select("id", "user_id", "cell_id", "timestamp", "load_day", run, "date"), store.path("events"), "load_day", "run", "date")
+        _replace_partitions(checked.where(F.size("reasons") > 0).select("*", run), store.path("rejected", "events"), "load_day", "run")
+        if seen.get["top"] is not None:
+            high["id"] = seen.get["top"]
+            store.record_mark(spark, STREAM_RUN, high["id"])
+
+    events = delivery_stream(spark, source, files_per_trigger=files_per_trigger)
+    return _start(events.writeStream.foreachBatch(write), checkpoint, available_now)
 
-    return _start(delivery_stream(spark, source).writeStream.foreachBatch(write), checkpoint, available_now)
+
+def _replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
+    """Write rows over the partitions they belong to, and leave all others."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 def stream_cell_plan_ingest(
-    spark: SparkSession, source: str, store: Store, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, store: Store, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Continuously load delivered cell plans, day by day, the first stored position winning.
 
-    The stream tells which delivery days received files. Each such day is then
-    checked as a whole, from its complete delivery folder, against the cells
-    stored so far (without that day's own earlier result) and written under
-    its day, replacing the earlier result; a day delivered in several files
-    therefore ends up checked over all of them.
+    The stream tells which delivery days received files. Each such day is
+    checked as a whole, from its complete delivery folder, against all cells
+    stored so far, and only new cells are added: a stored cell is never moved
+    or removed, also when a late file lists it again. A retried micro-batch
+    finds its cells stored and adds nothing.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         days = [r["d"] for r in batch.select(delivery_day_column().alias("d")).distinct().orderBy("d").collect()]
+        run = f"{STREAM_RUN}-{batch_id}"
         for day in days:
-            rows = scan_day(spark, source, day, RAW_CELLS)
-            checked = C.validate_cells(rows, store.cells(spark, excluding_day=day))
-            run = "stream"
-            store.write_cells(checked.where(F.size("reasons") == 0).drop("reasons"), day, run, replace=True)
-            store.write_rejected("cells", checked.where(F.size("reasons") > 0), day, run, replace=True)
-
-    return _start(
-        delivery_stream(spark, source, RAW_CELLS).writeStream.foreachBatch(write), checkpoint, available_now
-    )
+            checked = C.validate_cells(scan_day(spark, source, day, RAW_CELLS), store.cells(spark))
+            rejected = checked.where(F.size("reasons") > 0)
+            _replace_partitions(rejected.select("*", F.lit(day).alias("load_day"), F.lit(run).alias("run")), store.path("rejected", "cells"), "load_day", "run")
+            store.write_cells(checked.where(F.size("reasons") == 0).drop("reasons"), day, run, replace=False)
+
+    plans = delivery_stream(spark, source, RAW_CELLS, files_per_trigger)
+    return _start(plans.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def stream_reject_quarantine(
-    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True
+    spark: SparkSession, source: str, output: str, checkpoint: str, available_now: bool = True,
+    files_per_trigger: int = FILES_PER_TRIGGER,
 ) -> StreamingQuery:
     """Continuously set aside rejected raw events, as delivered, with their reasons.
 
     The Parquet file sink commits each micro-batch exactly once through its own
     log, so a restart neither loses nor doubles a rejected row.
     """
-    stream = delivery_stream(spark, source)
+    stream = delivery_stream(spark, source, files_per_trigger=files_per_trigger)
     checked = C.validate_events(
         stream.select("*", F.col("timestamp").alias("raw_timestamp"), delivery_day_column().alias("delivery_day")),
         keep=("raw_timestamp", "delivery_day"),
