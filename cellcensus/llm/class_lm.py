@@ -100,7 +100,7 @@ def _coded(counts: Counts):
                 code, base, rare = np.full(len(distinct), RARE, np.uint16), np.zeros(len(distinct)), np.zeros(len(distinct))
                 code[known], base[known] = counts.classed[at[known]], known_base[at[known]]
                 rare[known] = np.where(counts.classed[at[known]] == RARE, known_rare[at[known]], 0)
-                sums = [np.bincount(text, w[which], n_texts) for w in (known, base, rare)]
+                sums = [np.bincount(text, w[which], n_texts).astype(float) for w in (known, base, rare)]
                 codes = np.insert(code[which], words.first + words.count, END)
                 bounds = np.append(0, np.cumsum(words.count + 1)) * 2
                 other = ~known[which]
@@ -149,39 +149,39 @@ def _weight(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
-def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, n_classes: int, sweeps: int = 2, block: int = 64) -> np.ndarray:
-    """Move words to the class that raises the class-bigram likelihood most, frequent words first.
+def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, n_classes: int, sweeps: int = 3, block: int = 64) -> np.ndarray:
+    """Move words to the class that tells most about the classes beside them, frequent words first.
 
-    ``before`` and ``after`` hold each word's neighbours by class. The end token and rare words stay.
+    ``before`` and ``after`` hold each word's neighbours by the classes of the last round. A move
+    counts by what it adds to the likelihood of these neighbours given the word's class. The end
+    token and rare words stay.
     """
     classes = classes.copy()
-    pairs = np.zeros((n_classes, n_classes))
-    np.add.at(pairs, classes, after)
+    sides = []
+    for contexts in (before, after):
+        table = np.zeros((n_classes, contexts.shape[1]))
+        np.add.at(table, classes, contexts)
+        sides.append((contexts, table))
     movable = np.arange(RARE + 1, len(classes))
+    # Words of a block move at once, so a block stays a small share of the vocabulary.
+    block = max(1, min(block, len(movable) // 100))
     for _ in range(sweeps):
         for at in range(0, len(movable), block):
             words = movable[at : at + block]
-            own = classes[words]
-            left, right = before[words], after[words]
-            # Value of class b for a word: what its neighbours add to column b and row b of the pair counts.
-            columns, rows = np.broadcast_to(pairs.T, (len(words), *pairs.shape)).copy(), np.broadcast_to(pairs, (len(words), *pairs.shape)).copy()
-            k = np.arange(len(words))
-            columns[k, own] = np.maximum(columns[k, own] - left, 0)
-            rows[k, own] = np.maximum(rows[k, own] - right, 0)
-            gain = (_weight(columns + left[:, None]) - _weight(columns)).sum(2) + (_weight(rows + right[:, None]) - _weight(rows)).sum(2)
-            for side, own_counts in ((columns, left), (rows, right)):
-                total = side.sum(2)
-                gain -= _weight(total + own_counts.sum(1)[:, None]) - _weight(total)
+            own, k = classes[words], np.arange(len(words))
+            gain = np.zeros((len(words), n_classes))
+            for contexts, table in sides:
+                added = contexts[words][:, None]
+                others = np.repeat(table[None], len(words), 0)
+                others[k, own] -= contexts[words]
+                total = others.sum(2)
+                gain += (_weight(others + added) - _weight(others)).sum(2) - _weight(total + added.sum(2)) + _weight(total)
             gain[:, : RARE + 1] = -np.inf
             new = gain.argmax(1)
-            for w, a, b in zip(words, own, new, strict=True):
-                if a != b:
-                    pairs[:, a] -= before[w]
-                    pairs[:, b] += before[w]
-                    pairs[a] -= after[w]
-                    pairs[b] += after[w]
-                    classes[w] = b
-            np.maximum(pairs, 0, out=pairs)
+            for contexts, table in sides:
+                np.subtract.at(table, own, contexts[words])
+                np.add.at(table, new, contexts[words])
+            classes[words] = new
     return classes
 
 

@@ -164,8 +164,10 @@ def probe_masks(n: int, together: np.ndarray, max_bits: int) -> list[int]:
     principle holds again for those. Sets are extended that way until fewer than one fingerprint
     in a hundred meets another by chance, which keeps the candidates in proportion to the input.
     """
-    ones = np.diag(together) / max(n, 1)
+    # A few made-up even bits keep the plan of a tiny table sensible.
+    ones = (np.diag(together) + 50) / (n + 100)
     equal = ones**2 + (1 - ones) ** 2
+    n = max(n, 1000)
     sets: list[list[int]] = [[]]
     while True:
         longer = []
