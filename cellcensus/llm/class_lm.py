@@ -149,6 +149,11 @@ def _weight(n: np.ndarray) -> np.ndarray:
     return n * np.log(np.maximum(n, 1))
 
 
+def _fit(contexts: np.ndarray) -> np.ndarray:
+    """Log likelihood of each row of context counts under its own shares."""
+    return _weight(contexts).sum(-1) - _weight(contexts.sum(-1))
+
+
 def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, n_classes: int, sweeps: int = 3, block: int = 64) -> np.ndarray:
     """Move words to the class that tells most about the classes beside them, frequent words first.
 
@@ -171,11 +176,10 @@ def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, n_class
             own, k = classes[words], np.arange(len(words))
             gain = np.zeros((len(words), n_classes))
             for contexts, table in sides:
-                added = contexts[words][:, None]
-                others = np.repeat(table[None], len(words), 0)
-                others[k, own] -= contexts[words]
-                total = others.sum(2)
-                gain += (_weight(others + added) - _weight(others)).sum(2) - _weight(total + added.sum(2)) + _weight(total)
+                added, now = contexts[words], _fit(table)
+                change = _fit(table + added[:, None]) - now
+                change[k, own] = now[own] - _fit(table[own] - added)
+                gain += change
             gain[:, : RARE + 1] = -np.inf
             new = gain.argmax(1)
             for contexts, table in sides:
