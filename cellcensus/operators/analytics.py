@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcensus.functions.timeparse import hour_of
@@ -146,6 +146,44 @@ def unit_user_counts(
     return counts.join(names, "lau_id").select("lau_id", "lau_name", grain, "unique_user_count")
 
 
+def unit_daily_flows(events: DataFrame, cell_units: DataFrame) -> DataFrame:
+    """``date, from_lau_id, to_lau_id, user_count``: distinct users who moved between units each day.
+
+    A user moves from A to B when they are in A but not B at one time, and in B but not A at
+    their next time of that date; times outside all units are skipped. Times are put in order
+    within each hour, and hours within the day, so a subscriber with very many events is spread
+    over many tasks.
+    """
+    cells, _, _ = _lookup_sides(cell_units, DEFAULT_BROADCAST_BYTES)
+    seen = events.select("date", "user_id", "timestamp", "cell_id").join(cells, "cell_id")
+    seen = seen.groupBy("date", "user_id", hour_of(F.col("timestamp")).alias("hour"), "timestamp").agg(F.collect_set("lau_id").alias("units"))
+    in_hour = Window.partitionBy("date", "user_id", "hour").orderBy("timestamp")
+    in_day = Window.partitionBy("date", "user_id").orderBy("hour")
+    ends = seen.groupBy("date", "user_id", "hour").agg(
+        F.min_by("units", "timestamp").alias("first"), F.max_by("units", "timestamp").alias("last")
+    )
+    steps = seen.select("date", "user_id", "units", F.lead("units").over(in_hour).alias("next")).unionByName(
+        ends.select("date", "user_id", F.col("last").alias("units"), F.lead("first").over(in_day).alias("next"))
+    )
+    moves = steps.select("date", "user_id", F.explode(F.array_except("units", "next")).alias("from_lau_id"), "units", "next").select(
+        "date", "user_id", "from_lau_id", F.explode(F.array_except("next", "units")).alias("to_lau_id")
+    )
+    return moves.groupBy("date", "from_lau_id", "to_lau_id").agg(F.count_distinct("user_id").alias("user_count"))
+
+
+def users_by_home_unit(events: DataFrame, cell_units: DataFrame) -> DataFrame:
+    """``lau_id, home_user_count``: users by the unit where they are seen most.
+
+    A user's home is the unit with most distinct event dates, then most distinct calendar
+    hours, then the smallest id. Units that are nobody's home have no row.
+    """
+    cells, _, _ = _lookup_sides(cell_units, DEFAULT_BROADCAST_BYTES)
+    seen = events.select("user_id", "date", hour_of(F.col("timestamp")).alias("hour"), "cell_id").join(cells, "cell_id")
+    stays = seen.groupBy("user_id", "lau_id").agg(F.count_distinct("date").alias("days"), F.count_distinct("hour").alias("hours"))
+    homes = stays.groupBy("user_id").agg(F.min(F.struct(-F.col("days"), -F.col("hours"), "lau_id")).alias("home"))
+    return homes.groupBy("home.lau_id").agg(F.count(F.lit(1)).alias("home_user_count"))
+
+
 def cells_per_unit(units: DataFrame, cell_units: DataFrame) -> DataFrame:
     """``lau_id, lau_name, cell_count``: cells strictly inside each unit, zero for none."""
     counts = cell_units.groupBy("lau_id").agg(F.count(F.lit(1)).alias("cell_count"))

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcensus.operators.checks import accepted_events, plan_cell_checks, validate_events, validate_units
-from cellcensus.schemas import DEFAULT_COUNTRY
+from cellcensus.operators.checks import accepted_events, plan_cell_checks, too_long, validate_events, validate_units
+from cellcensus.schemas import CELL_ID_MAX, DEFAULT_COUNTRY
 from cellcensus.sources.deliveries import delivery_day_column
 
 
@@ -97,3 +97,32 @@ def cell_position_changes(raw_cells: DataFrame, stored_cells: DataFrame) -> Data
             F.col("p.longitude").alias("plan_longitude"),
         )
     )
+
+
+def cell_position_history(raw_cells: DataFrame, stored_cells: DataFrame) -> DataFrame:
+    """``cell_id, version, latitude, longitude, valid_from, valid_to``: where each cell stood, and when.
+
+    A cell starts at its stored position, whose ``valid_from`` is null, and follows the daily
+    plans by delivery day. A plan row counts if it is the only one of its cell that day and has
+    a valid position. The last period has no ``valid_to``. A cell has one row a day at most, so
+    the history of one cell is short at any data size.
+    """
+    plan = (
+        raw_cells.where(F.col("cell_id").isNotNull() & ~too_long(F.col("cell_id"), CELL_ID_MAX))
+        .groupBy("cell_id", delivery_day_column().alias("valid_from"))
+        .agg(F.count(F.lit(1)).alias("n"), F.first(F.struct("latitude", "longitude")).alias("at"))
+        .where((F.col("n") == 1) & F.col("at.latitude").between(-90, 90) & F.col("at.longitude").between(-180, 180))
+        .select("cell_id", "valid_from", "at")
+    )
+    stored = stored_cells.select("cell_id", F.lit(None).cast("date").alias("valid_from"), F.struct("latitude", "longitude").alias("at"))
+    in_time = Window.partitionBy("cell_id").orderBy("valid_from")
+    listed = stored.unionByName(plan).withColumn("previous", F.lag("at").over(in_time))
+    periods = listed.where(F.col("previous").isNull() | (F.col("at") != F.col("previous")))
+    return periods.select(
+        "cell_id",
+        F.row_number().over(in_time).alias("version"),
+        "at.latitude",
+        "at.longitude",
+        "valid_from",
+        F.date_sub(F.lead("valid_from").over(in_time), 1).alias("valid_to"),
+    )

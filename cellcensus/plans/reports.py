@@ -420,3 +420,31 @@ def unit_hourly_users(spark: SparkSession, base_dir: str) -> DataFrame:
     events = Warehouse(base_dir).stored_events(spark)
     counts = A.unit_user_counts(events, stored_cell_units(spark, base_dir), grain="hour")
     return counts.orderBy("lau_id", "hour")
+
+
+def cell_position_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every position each cell has had across the stored plan and the daily plans."""
+    w = Warehouse(base_dir)
+    return Q.cell_position_history(w.raw_cells(spark), w.stored_cells(spark)).orderBy("cell_id", "version")
+
+
+def unit_daily_flows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct users who moved from one unit to another each day, for origin-destination maps."""
+    flows = A.unit_daily_flows(Warehouse(base_dir).stored_events(spark), stored_cell_units(spark, base_dir))
+    return flows.orderBy("date", "from_lau_id", "to_lau_id")
+
+
+def users_by_home_unit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users at home in each accepted unit, zero for none, beside its census population."""
+    w = Warehouse(base_dir)
+    units = stored_units(spark, base_dir)
+    homes = A.users_by_home_unit(w.stored_events(spark), stored_cell_units(spark, base_dir, units))
+    features = w.lau_features(spark).select("properties.*").where(F.col("CNTR_CODE") == DEFAULT_COUNTRY)
+    census = features.select(F.col("LAU_ID").alias("lau_id"), F.col("POP_2023").alias("population"))
+    return (
+        units.select("lau_id", "lau_name")
+        .join(census, "lau_id")
+        .join(homes, "lau_id", "left")
+        .select("lau_id", "lau_name", "population", F.coalesce("home_user_count", F.lit(0)).cast("long").alias("home_user_count"))
+        .orderBy("lau_id")
+    )
