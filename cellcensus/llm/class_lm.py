@@ -2,13 +2,16 @@
 
 The model reads a text as its words and one end token. The most frequent words are
 dealt into classes by exchange clustering: word by word moves to the class that raises
-the likelihood of the class bigrams most. All other words form one class of rare words,
-and the end token is a class of its own. Then
+the likelihood of the class bigrams most. Every other training word then joins the class
+whose neighbours are most like its own, and the end token is a class of its own. Then
 
     P(word | previous word) = P(class | previous class) * P(word | class)
 
-Word counts, class contexts and transitions come from all training texts. The driver
-holds counts of the class vocabulary only, a size set by parameters.
+with transitions and emissions counted over all training words. Each word gives up a share
+of its count to words never seen, which stand for all classes in these proportions.
+
+The driver clusters words and holds counts for vocabularies of a size set by parameters.
+The classes of all further words are found, kept and looked up in tables.
 """
 
 from __future__ import annotations
@@ -24,35 +27,35 @@ from pyspark.sql import functions as F
 from cellcensus.llm import flat
 from cellcensus.llm.tables import extended, only_column, written
 
+#: The end token, and words without a class: those not clustered yet, and in the end those never seen.
 END, RARE = 0, 1
-#: Share of a count that each rare word gives up to words never seen.
+#: Share of a count that each word gives up to words never seen.
 DISCOUNT = 0.6
 
 
-_CODED = {"n_tokens": "long", "n_known": "long", "base_score": "double", "emissions": "double", "codes": "binary", "others": "array<long>"}
+_CODED = {"n_tokens": "long", "n_known": "long", "base_score": "double", "codes": "binary", "others": "array<long>"}
 
 
 @dataclass
 class Counts:
-    """Training counts. Frequent words are sorted by hash; the rest of the words stay in a table."""
+    """Training counts. Frequent words are held with the most frequent first; the rest stay in a table."""
 
     tokens: int
     distinct: int
     texts: int
     frequent: np.ndarray
     frequent_counts: np.ndarray
-    classed: np.ndarray
-    rare_tokens: int
-    rare_words: int
 
     def base(self, counts: np.ndarray) -> np.ndarray:
         """log10 of the add-one estimate, where all words never seen count as one."""
         return np.log10((counts + 1) / (self.tokens + self.distinct + 1))
 
-    def rare(self, counts: np.ndarray) -> np.ndarray:
-        """log10 P(word | rare word); a count of zero stands for all words never seen."""
-        unseen = DISCOUNT * (self.rare_words + 1)
-        return np.log10(np.where(counts > 0, counts - DISCOUNT, unseen) / (self.rare_tokens + DISCOUNT))
+    def beyond(self) -> Column:
+        """Whether a row with ``word`` and its count ``n`` is none of the frequent words."""
+        if not len(self.frequent):
+            return F.lit(True)
+        last_n, last_word = int(self.frequent_counts[-1]), int(self.frequent[-1])
+        return (F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,54 +65,51 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
 
-def count_words(training: DataFrame, frequent: int, classed: int) -> tuple[Counts, DataFrame]:
-    """Counts of all training words, and the table of those beyond the ``frequent`` most frequent ones."""
+def count_words(training: DataFrame, frequent: int) -> Counts:
+    """Counts of all training words, and of each of the ``frequent`` most frequent ones."""
     words = written(training.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "words")
     tokens, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     texts = training.count()
     top = words.orderBy(F.desc("n"), "word").limit(frequent).toArrow()
-    head, n = top["word"].to_numpy(), top["n"].to_numpy()
-    order = np.argsort(head)
-    code = np.full(len(head), RARE)
-    code[:classed] = np.arange(min(classed, len(head))) + RARE + 1
-    counts = Counts(
-        tokens + texts, distinct + (texts > 0), texts, head[order], n[order], code[order].astype(np.uint16),
-        tokens - int(n[:classed].sum()), distinct - min(classed, len(head)),
-    )
-    if len(head) < frequent:
-        return counts, words.limit(0)
-    last_n, last_word = int(n[-1]), int(head[-1])
-    return counts, words.where((F.col("n") < last_n) | ((F.col("n") == last_n) & (F.col("word") > last_word)))
+    return Counts(tokens + texts, distinct + (texts > 0), texts, top["word"].to_numpy(), top["n"].to_numpy())
+
+
+def _binary(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One binary value for each text, from the numbers of all texts and where each text starts."""
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer((bounds * values.itemsize).astype(np.int32)), pa.py_buffer(values)])
+
+
+def _numbers(data: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all texts, and where each text starts (one more at the end)."""
+    bounds = np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1] // np.dtype(kind).itemsize
+    return np.frombuffer(data.buffers()[2] or b"", kind)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
 def _coded(counts: Counts):
-    """Codes of the class vocabulary for each text, sums over its frequent words, and its other words."""
+    """Codes of each text: the end, frequent words by rank, and ``RARE`` for others, whose hashes are listed beside."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_base, known_rare = counts.base(counts.frequent_counts), counts.rare(counts.frequent_counts)
+        order = np.argsort(counts.frequent)
+        frequent, frequent_base = counts.frequent[order], counts.base(counts.frequent_counts[order])
         end_base = float(counts.base(np.array(counts.texts)))
         for batch in batches:
             for part in flat.batches(batch, "text"):
                 words = flat.split_words(part.column("text"), lower=True)
                 hashes = flat.word_hashes(words).view(np.int64)
                 distinct, which = np.unique(hashes, return_inverse=True)
-                at = np.minimum(np.searchsorted(counts.frequent, distinct), max(len(counts.frequent) - 1, 0))
-                known = counts.frequent[at] == distinct if len(counts.frequent) else np.zeros(len(distinct), bool)
-                at[~known] = 0
+                at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
+                known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
                 text, n_texts = words.texts(), len(part)
-                code, base, rare = np.full(len(distinct), RARE, np.uint16), np.zeros(len(distinct)), np.zeros(len(distinct))
-                code[known], base[known] = counts.classed[at[known]], known_base[at[known]]
-                rare[known] = np.where(counts.classed[at[known]] == RARE, known_rare[at[known]], 0)
-                sums = [np.bincount(text, w[which], n_texts).astype(float) for w in (known, base, rare)]
-                codes = np.insert(code[which], words.first + words.count, END)
-                bounds = np.append(0, np.cumsum(words.count + 1)) * 2
+                code, base = np.full(len(distinct), RARE, np.int32), np.zeros(len(distinct))
+                code[known], base[known] = order[at[known]] + RARE + 1, frequent_base[at[known]]
+                sums = [np.bincount(text, w[which], n_texts).astype(float) for w in (known, base)]
                 other = ~known[which]
                 other_bounds = np.append(0, np.cumsum(np.bincount(text[other], minlength=n_texts)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         part.column("doc_id"), part.column("held_out"), pa.array(words.count + 1),
-                        pa.array(sums[0].astype(np.int64) + (counts.texts > 0)), pa.array(sums[1] + end_base), pa.array(sums[2]),
-                        pa.Array.from_buffers(pa.binary(), n_texts, [None, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(codes.astype(np.uint16))]),
+                        pa.array(sums[0].astype(np.int64) + (counts.texts > 0)), pa.array(sums[1] + end_base),
+                        _binary(np.insert(code[which], words.first + words.count, END), np.append(0, np.cumsum(words.count + 1))),
                         pa.ListArray.from_arrays(pa.array(other_bounds, pa.int32()), pa.array(hashes[other])),
                     ],
                     ["doc_id", "held_out", *_CODED],
@@ -124,13 +124,13 @@ def _contexts(classes: np.ndarray, n_classes: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before, after = (np.zeros(len(classes) * n_classes, np.int64) for _ in range(2))
         for batch in batches:
-            data = batch.column(0)
-            bounds = np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1]
-            codes = np.frombuffer(data.buffers()[2] or b"", np.uint16)[bounds[0] // 2 : bounds[-1] // 2].astype(np.int64)
-            # Every text ends with the end token, so each token follows the one before it, the first an end.
-            previous = np.append(END, codes[:-1])[: len(codes)]
-            before += np.bincount(codes * n_classes + classes[previous], minlength=len(before))
-            after += np.bincount(previous * n_classes + classes[codes], minlength=len(after))
+            for part in flat.batches(batch, "codes"):
+                codes = _numbers(part.column("codes"), np.int32)[0].astype(np.int64)
+                codes[codes >= len(classes)] = RARE
+                # Every text ends with the end token, so each token follows the one before it, the first an end.
+                previous = np.append(END, codes[:-1])[: len(codes)]
+                before += np.bincount(codes * n_classes + classes[previous], minlength=len(before))
+                after += np.bincount(previous * n_classes + classes[codes], minlength=len(after))
         cell = np.flatnonzero(before + after)
         yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(before[cell]), pa.array(after[cell])], ["cell", "before", "after"])
 
@@ -138,7 +138,7 @@ def _contexts(classes: np.ndarray, n_classes: int):
 
 
 def _count_contexts(coded: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
-    cells = coded.mapInArrow(_contexts(classes, n_classes), "cell long, before long, after long")
+    cells = coded.select("codes").mapInArrow(_contexts(classes, n_classes), "cell long, before long, after long")
     cells = cells.groupBy("cell").agg(F.sum("before").alias("before"), F.sum("after").alias("after")).toArrow()
     out = np.zeros((2, len(classes) * n_classes))
     out[:, cells["cell"].to_numpy()] = cells["before"].to_numpy(), cells["after"].to_numpy()
@@ -189,46 +189,172 @@ def exchange(before: np.ndarray, after: np.ndarray, classes: np.ndarray, n_class
     return classes
 
 
-@dataclass
-class ClassModel:
-    """Log10 probabilities of class transitions, and of each code given its class (0 for rare words and the end)."""
+def _neighbours(frequent: np.ndarray, classes: np.ndarray, n_classes: int):
+    """Each occurrence of a word outside the class vocabulary, with the classes before and after it in one number."""
 
-    classes: np.ndarray
-    transitions: np.ndarray
-    emissions: np.ndarray
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in flat.batches(batch, "codes"):
+                codes, _ = _numbers(part.column("codes"), np.int32)
+                own = classes[np.where(codes < len(classes), codes, RARE)].astype(np.int64)
+                at = np.flatnonzero(own == RARE)
+                words, listed = np.zeros(len(at), np.int64), codes[at] == RARE
+                words[listed] = part.column("others").flatten().to_numpy()
+                words[~listed] = frequent[codes[at[~listed]] - RARE - 1]
+                # The end token closes every text, so such a word always has one after it.
+                sides = np.append(END, own)[at] * n_classes + own[at + 1]
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(sides)], ["word", "sides"])
+
+    return run
+
+
+def _best_classes(before: np.ndarray, after: np.ndarray):
+    """The class under which the neighbours of each word are most likely; rows come sorted by word.
 
+    ``before`` and ``after`` hold, for each neighbouring class, its log likelihood under every class.
+    """
+
+    def found(words: np.ndarray, n: np.ndarray, fit: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(words), pa.array(n), pa.array(fit.argmax(1).astype(np.int32))], ["word", "n", "class"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last word of a batch may go on in the next one.
+        last = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, before.shape[1]))
+        for batch in batches:
+            if not len(batch):
+                continue
+            words = batch.column("word").to_numpy()
+            previous, following = np.divmod(batch.column("sides").to_numpy(), len(before))
+            start = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
+            n, fit = np.diff(np.append(start, len(words))), np.add.reduceat(before[previous] + after[following], start)
+            words = words[start]
+            if len(last[0]) and last[0][0] == words[0]:
+                n[0] += last[1][0]
+                fit[0] += last[2][0]
+            else:
+                words, n, fit = (np.concatenate(x) for x in zip(last, (words, n, fit)))
+            yield found(words[:-1], n[:-1], fit[:-1])
+            last = words[-1:], n[-1:], fit[-1:]
+        yield found(*last)
+
+    return run
 
-def train(coded: DataFrame, counts: Counts, n_classes: int, rounds: int) -> ClassModel:
-    """Cluster the class vocabulary in ``rounds`` passes over the coded training texts, then estimate the model."""
-    n_words = int((counts.classed > RARE).sum())
+
+def _shares(pairs: np.ndarray) -> np.ndarray:
+    """Each row of counts as shares, smoothed towards the share of each column."""
+    share = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * pairs.shape[1])
+    return (pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5)
+
+
+def cluster(training: DataFrame, counts: Counts, class_words: int, n_classes: int, rounds: int) -> tuple[np.ndarray, DataFrame]:
+    """Classes of the end, rare words and the class vocabulary, and a table with the class of every other training word.
+
+    The class vocabulary is clustered in ``rounds`` passes over the coded training texts.
+    """
+    n_words = min(class_words, len(counts.frequent))
     classes = np.append([END, RARE], np.arange(n_words) % n_classes + RARE + 1)
     total = n_classes + RARE + 1
     for _ in range(rounds):
-        classes = exchange(*_count_contexts(coded, classes, total), classes, total)
-    _, after = _count_contexts(coded, classes, total)
-    pairs = np.zeros((total, total))
-    np.add.at(pairs, classes, after)
-    # Transitions are smoothed towards the share of each class.
-    share = (pairs.sum(0) + 0.5) / (pairs.sum() + 0.5 * total)
-    transitions = np.log10((pairs + 5 * share) / (pairs.sum(1, keepdims=True) + 5))
-    n = np.zeros(len(classes))
-    n[counts.classed] = counts.frequent_counts
-    emissions = np.log10(np.maximum(n, 1) / np.maximum(np.bincount(classes, n, total), 1)[classes])
-    emissions[: RARE + 1] = 0
-    return ClassModel(classes, transitions, emissions)
-
-
-def _scored(model: ClassModel):
+        classes = exchange(*_count_contexts(training, classes, total), classes, total)
+    sides = []
+    for contexts in _count_contexts(training, classes, total):
+        table = np.zeros((total, total))
+        np.add.at(table, classes, contexts)
+        fit = np.log(_shares(table)).T.copy()
+        fit[:, : RARE + 1] = -np.inf
+        sides.append(fit)
+    rest = training.select("codes", "others").mapInArrow(_neighbours(counts.frequent, classes, total), "word long, sides long")
+    rest = rest.repartition("word").sortWithinPartitions("word").mapInArrow(_best_classes(*sides), "word long, n long, class int")
+    return classes, written(rest, "classes")
+
+
+@dataclass
+class Emissions:
+    """Class and log10 P(word | class) of each code, and the tokens and distinct words of each class."""
+
+    classes: np.ndarray
+    scores: np.ndarray
+    tokens: np.ndarray
+    words: np.ndarray
+
+
+def emissions(counts: Counts, classes: np.ndarray, rest: DataFrame, n_classes: int) -> Emissions:
+    """Emissions over all training words; those of words that are not frequent follow from their counts."""
+    total = n_classes + RARE + 1
+    own, n = classes[RARE + 1 :], counts.frequent_counts[: len(classes) - RARE - 1]
+    tokens, words = np.bincount(own, n, total), np.bincount(own, minlength=total).astype(float)
+    for row in rest.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
+        tokens[row["class"]] += row["n"]
+        words[row["class"]] += row["words"]
+    more = rest.where(~counts.beyond()).select("word", "class").toArrow()
+    order = np.argsort(counts.frequent)
+    every = np.append(classes, np.full(len(counts.frequent) - len(own), RARE)).astype(np.uint16)
+    every[order[np.searchsorted(counts.frequent[order], more["word"].to_numpy())] + RARE + 1] = more["class"].to_numpy()
+    scores = np.append([0.0, 0.0], np.log10((counts.frequent_counts - DISCOUNT) / tokens[every[RARE + 1 :]]))
+    return Emissions(every, scores, tokens, words)
+
+
+def _classed(model: Emissions):
+    """Texts as classes instead of codes, and the sum of their emissions."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in flat.batches(batch, "codes"):
+                codes, bounds = _numbers(part.column("codes"), np.int32)
+                names = [n for n in part.schema.names if n != "codes"]
+                sums = np.add.reduceat(model.scores[codes], bounds[:-1])
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), _binary(model.classes[codes], bounds), pa.array(sums)], [*names, "classes", "emissions"])
+
+    return run
+
+
+def _all_classes(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Classes of all tokens, those of listed words put in their places, and where each text starts."""
+    classes, bounds = _numbers(part.column("classes"), np.uint16)
+    classes = classes.copy()
+    classes[classes == RARE] = part.column("more_classes").flatten().to_numpy()
+    return classes, bounds
+
+
+def _pairs(n_classes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = np.zeros(n_classes**2, np.int64)
+        for batch in batches:
+            for part in flat.batches(batch, "classes"):
+                classes = _all_classes(part)[0].astype(np.int64)
+                pairs += np.bincount(np.append(END, classes[:-1]) * n_classes + classes, minlength=len(pairs))
+        cell = np.flatnonzero(pairs)
+        yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(pairs[cell])], ["cell", "n"])
+
+    return run
+
+
+def transitions(training: DataFrame, model: Emissions) -> np.ndarray:
+    """log10 P(class | previous class) over all training words, where ``RARE`` stands for words never seen.
+
+    Such a word takes what the words of each class gave up, and passes on as these classes do.
+    """
+    total = len(model.tokens)
+    cells = training.select("classes", "more_classes").mapInArrow(_pairs(total), "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    pairs = np.zeros(total**2)
+    pairs[cells["cell"].to_numpy()] = cells["n"].to_numpy()
+    shares = _shares(pairs.reshape(total, total))
+    given = np.where(model.tokens > 0, DISCOUNT * model.words / np.maximum(model.tokens, 1), 1.0)
+    given[END] = 0
+    likely = model.words + (np.arange(total) == RARE)
+    shares[RARE] = likely @ shares / likely.sum()
+    shares[:, RARE] = shares @ given
+    return np.log10(shares)
+
+
+def _scored(steps: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch.column(batch.schema.get_field_index("codes"))
-            bounds = np.frombuffer(data.buffers()[1], np.int32)[data.offset : data.offset + len(data) + 1] // 2
-            codes = np.frombuffer(data.buffers()[2] or b"", np.uint16)[bounds[0] : bounds[-1]]
-            classes = model.classes[codes]
-            steps = model.transitions[np.append(END, classes[:-1])[: len(classes)], classes] + model.emissions[codes]
-            score = np.add.reduceat(steps, bounds[:-1] - bounds[0]) if len(data) else np.zeros(0)
-            names = [n for n in batch.schema.names if n != "codes"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(n) for n in names), pa.array(score)], [*names, "score"])
+            for part in flat.batches(batch, "classes"):
+                classes, bounds = _all_classes(part)
+                names = [n for n in part.schema.names if n not in ("classes", "more_classes")]
+                score = np.add.reduceat(steps[np.append(END, classes[:-1]), classes], bounds[:-1])
+                yield pa.RecordBatch.from_arrays([*(part.column(n) for n in names), pa.array(score)], [*names, "steps"])
 
     return run
 
@@ -251,24 +377,31 @@ def score_texts(
     if class_words > (1 << 16) - 2 or class_words > frequent_words:
         raise ValueError("class_words must fit in 16 bits and be at most frequent_words")
     docs = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text}`").alias("text"), F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    counts, others = count_words(docs.where("not held_out").select("text"), frequent_words, class_words)
+    counts = count_words(docs.where("not held_out").select("text"), frequent_words)
     schema = extended(docs.select("doc_id", "held_out"), ", ".join(map(" ".join, _CODED.items())))
     coded = written(docs.mapInArrow(_coded(counts), schema).withColumn("row", F.monotonically_increasing_id()), "coded")
-    model = train(coded.where("not held_out").select("codes"), counts, classes, rounds)
-
-    scored = coded.drop("others").mapInArrow(_scored(model), extended(coded.drop("others", "codes"), "score double"))
-    n, unseen = F.coalesce("n", F.lit(0)), float(counts.rare(np.array(0)))
-    size, rare_size = counts.tokens + counts.distinct + 1, counts.rare_tokens + DISCOUNT
-    rest = coded.select("row", F.explode("others").alias("word")).join(others, "word", "left")
-    rest = rest.groupBy("row").agg(
+    clustered, rest = cluster(coded.where("not held_out"), counts, class_words, classes, rounds)
+    model = emissions(counts, clustered, rest, classes)
+
+    # Words that are not frequent find their class and count in the table of all such words.
+    n, size = F.coalesce("n", F.lit(0)), counts.tokens + counts.distinct + 1
+    class_tokens = F.element_at(F.array(*map(F.lit, model.tokens.tolist())), F.col("class") + 1)
+    more = coded.select("row", F.posexplode("others").alias("at", "word")).join(rest.where(counts.beyond()), "word", "left")
+    more = more.groupBy("row").agg(
         F.count("n").alias("more_known"),
         F.sum(F.log10((n + 1) / F.lit(size))).alias("more_base"),
-        F.sum(F.when(n > 0, F.log10((n - DISCOUNT) / F.lit(rare_size))).otherwise(F.lit(unseen))).alias("more_score"),
+        F.sum(F.when(n > 0, F.log10((n - DISCOUNT) / class_tokens)).otherwise(F.lit(0.0))).alias("more_emissions"),
+        F.sort_array(F.collect_list(F.struct("at", F.coalesce("class", F.lit(RARE)).alias("class")))).getField("class").alias("more_classes"),
     )
+    texts = coded.drop("others")
+    texts = texts.mapInArrow(_classed(model), extended(texts.drop("codes"), "classes binary, emissions double"))
     zero = F.lit(0)
-    return scored.join(rest, "row", "left").select(
+    texts = written(texts.join(more, "row", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
         F.lit(counts.tokens).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("more_base", zero)).alias("base_score"),
-        (F.col("score") + F.col("emissions") + F.coalesce("more_score", zero)).alias("score"),
-    )
+        (F.col("emissions") + F.coalesce("more_emissions", zero)).alias("emissions"), "classes", "more_classes",
+    ), "classed")
+    steps = transitions(texts.where("not held_out"), model)
+    scored = texts.mapInArrow(_scored(steps), extended(texts.drop("classes", "more_classes"), "steps double"))
+    return scored.withColumn("score", F.col("emissions") + F.col("steps")).drop("emissions", "steps")

@@ -33,6 +33,16 @@ def test_language_model_without_training_texts(spark, documents):
     assert class_lm.score_texts(documents(["a"]).limit(0), F.lit(False), classes=2, class_words=4, frequent_words=8, rounds=1).count() == 0
 
 
+def test_words_outside_the_class_vocabulary_join_classes(spark, documents):
+    # Made-up text: names stand after "mr" and places after "in". Only one of each is frequent.
+    lines = [f"mr {'smith' if i % 2 else f'name{i % 600}'} said in {'rome' if i % 2 else f'place{i % 600}'} now" for i in range(1200)]
+    docs = documents([*lines, "mr name8 said in place8 now", "mr place8 said in name8 now"])
+    for frequent_words in (6, 200, 1000):
+        got = class_lm.score_texts(docs, F.col("doc_id") >= len(lines), classes=6, class_words=6, frequent_words=frequent_words, rounds=2)
+        right, swapped = (r.score for r in got.where("held_out").orderBy("doc_id").collect())
+        assert right > swapped + 2
+
+
 def test_exchange_separates_words_by_their_neighbours():
     import numpy as np
 
