@@ -2,10 +2,11 @@
 
 Each text becomes a small vector of transformed statistics: word length, symbols,
 capitals, repeated words and repeated lines. For each language and source the minimum
-covariance determinant gives a centre and a covariance that junk cannot drag along:
-starting from medians, the share of texts nearest to the centre is kept and the moments
-are estimated anew from it, again and again. Texts whose Mahalanobis distance is beyond
-a limit are rejected.
+covariance determinant gives a centre and a covariance that junk cannot drag along, as
+long as it is less than half of the texts. The half nearest to a centre is kept and the
+moments are estimated anew from it, until the determinant of the covariance stops
+falling. Of several starts the one with the smallest determinant counts. Texts whose
+Mahalanobis distance is beyond a limit are rejected.
 
 Everything here is DataFrame and SQL functions; no Python runs on the executors.
 """
@@ -26,7 +27,9 @@ MEASURES = ("word_length", "symbols", "capitals", "repeated", "lines")
 LEAST_SPREAD = {"word_length": 0.08, "symbols": 0.12, "capitals": 0.06, "repeated": 0.15, "lines": 0.2}
 #: Share of texts that the moments are estimated from, and the factor that makes their
 #: covariance that of all texts if the vectors are normal (5 dimensions).
-NEAREST, CONSISTENCY = 0.75, 1.41
+NEAREST, CONSISTENCY = 0.5, 1.91
+#: A determinant has stopped falling when a step takes less than this share of it.
+LEAST_FALL = 0.01
 #: Language-wide moments count as much as this many texts of a source.
 PRIOR_TEXTS = 50
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -84,18 +87,18 @@ def _measures() -> dict[str, Column]:
 
 
 def _distance(rows: DataFrame, centres: DataFrame) -> DataFrame:
-    """Add ``distance``, the squared Mahalanobis distance, by forward substitution with the Cholesky factors."""
+    """Add ``start`` and ``distance``, the squared Mahalanobis distance, by forward substitution with the Cholesky factors."""
     same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
     joined = rows.join(centres.withColumnsRenamed({"lang": "_lang", "source": "_source"}), same)
     for i, name in enumerate(MEASURES):
         rest = reduce(lambda a, j: a - F.col(f"l{i}{j}") * F.col(f"z{j}"), range(i), F.col(name) - F.col(f"m{i}"))
         joined = joined.withColumn(f"z{i}", rest / F.col(f"l{i}{i}"))
     total = reduce(lambda a, b: a + b, (F.col(f"z{i}") ** 2 for i in range(len(MEASURES))))
-    return joined.select(*rows.columns, total.alias("distance"))
+    return joined.select(*rows.columns, "start", total.alias("distance"))
 
 
 def _centres(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of the covariance for each language and source, from the rows that are ``near``.
+    """Centre, Cholesky factor and determinant of the covariance for each group and start, from the rows that are ``near``.
 
     Moments are sums, so those of a language are the sums over its sources. Small sources lean on
     them, and so does a source without a near row.
@@ -104,11 +107,11 @@ def _centres(rows: DataFrame) -> DataFrame:
     near = F.col("near").cast("double")
     sums = [F.sum(near * F.col(m)).alias(f"s{i}") for i, m in enumerate(MEASURES)]
     sums += [F.sum(near * F.col(MEASURES[i]) * F.col(MEASURES[j])).alias(f"s{i}{j}") for i, j in pairs]
-    moments = rows.groupBy("lang", "source").agg(F.sum(near).alias("n"), *sums)
-    whole = Window.partitionBy("lang")
+    moments = rows.groupBy("lang", "source", "start").agg(F.sum(near).alias("n"), *sums)
+    whole = Window.partitionBy("lang", "start")
     keys = [f"{i}" for i in range(len(MEASURES))] + [f"{i}{j}" for i, j in pairs]
     n, prior = F.col("n"), F.lit(PRIOR_TEXTS)
-    moments = moments.select("lang", "source", *(((F.col(f"s{k}") + prior * F.sum(f"s{k}").over(whole) / F.sum(n).over(whole)) / (n + prior)).alias(f"m{k}") for k in keys))
+    moments = moments.select("lang", "source", "start", *(((F.col(f"s{k}") + prior * F.sum(f"s{k}").over(whole) / F.sum(n).over(whole)) / (n + prior)).alias(f"m{k}") for k in keys))
     factors = moments
     for j in range(len(MEASURES)):
         for i in range(j, len(MEASURES)):
@@ -119,10 +122,56 @@ def _centres(rows: DataFrame) -> DataFrame:
             value = F.sqrt(F.greatest(value, F.lit(1e-6))) if i == j else value / F.col(f"l{j}{j}")
             factors = factors.withColumn(f"l{i}{j}", value)
     lower = [f"l{i}{j}" for i in range(len(MEASURES)) for j in range(i + 1)]
-    return factors.select("lang", "source", *(f"m{i}" for i in range(len(MEASURES))), *lower)
-
-
-def judged_texts(docs: DataFrame, max_distance: float = 5.0, steps: int = 3, min_words: int = 50, max_repeated: float = 0.5, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    determinant = reduce(lambda a, b: a * b, (F.col(f"l{i}{i}") ** 2 for i in range(len(MEASURES))))
+    return factors.select("lang", "source", "start", determinant.alias("determinant"), *(f"m{i}" for i in range(len(MEASURES))), *lower)
+
+
+def _starts(rows: DataFrame) -> DataFrame:
+    """Three first centres for each language and source: medians with the least and with the usual spread, and lower quartiles."""
+    quartiles = rows.groupBy("lang", "source").agg(*(F.percentile_approx(m, [0.25, 0.5, 0.75]).alias(f"q{i}") for i, m in enumerate(MEASURES)))
+    starts = []
+    for start, (middle, usual) in enumerate([(1, False), (1, True), (0, True)]):
+        columns = {"start": F.lit(start), "determinant": F.lit(float("inf"))}
+        for i, name in enumerate(MEASURES):
+            q, least = F.col(f"q{i}"), F.lit(2 * LEAST_SPREAD[name])
+            columns[f"m{i}"] = q[middle]
+            columns |= {f"l{i}{j}": F.lit(0.0) for j in range(i)}
+            # The quartiles of a normal distribution are 1.35 standard deviations apart.
+            columns[f"l{i}{i}"] = F.greatest((q[2] - q[0]) / 1.35, least) if usual else least
+        starts.append(F.struct(*(c.alias(n) for n, c in columns.items())))
+    return quartiles.select("lang", "source", F.inline(F.array(*starts)))
+
+
+def _step(rows: DataFrame, centres: DataFrame) -> DataFrame:
+    """Centres estimated anew from the nearest texts of each group and start."""
+    far = _distance(rows, centres)
+    limit = far.groupBy("lang", "source", "start").agg(F.percentile_approx("distance", NEAREST).alias("limit"), F.count("*").alias("n"))
+    usual = F.percentile_approx("limit", 0.5).over(Window.partitionBy("lang", "start"))
+    limit = limit.select(
+        F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("start").alias("_start"),
+        ((F.col("limit") * F.col("n") + usual * PRIOR_TEXTS) / (F.col("n") + PRIOR_TEXTS)).alias("limit"),
+    )
+    same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source")) & (F.col("start") == F.col("_start"))
+    return _centres(far.join(limit, same).withColumn("near", F.col("distance") <= F.col("limit")))
+
+
+def robust_centres(rows: DataFrame) -> DataFrame:
+    """The centre and covariance with the smallest determinant for each language and source."""
+    centres = written(_starts(rows), "centres")
+    group = ["lang", "source", "start"]
+    state = F.struct(*(c for c in centres.columns if c not in group))
+    falling = True
+    while falling:
+        both = centres.select(*group, state.alias("old")).unionByName(_step(rows, centres).select(*group, state.alias("new")), allowMissingColumns=True)
+        both = both.groupBy(*group).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+        falls = F.coalesce(F.col("new.determinant") < (1 - LEAST_FALL) * F.col("old.determinant"), F.lit(False))
+        both = written(both.select(*group, falls.alias("falls"), F.when(falls, F.col("new")).otherwise(F.col("old")).alias("state")), "centres")
+        centres, falling = both.select(*group, "state.*"), not both.where("falls").isEmpty()
+    best = F.min(F.struct("determinant", "start", *(c for c in centres.columns if c not in ("determinant", *group))))
+    return written(centres.groupBy("lang", "source").agg(best.alias("best")).select("lang", "source", "best.*"), "centres")
+
+
+def judged_texts(docs: DataFrame, max_distance: float = 5.0, min_words: int = 50, max_repeated: float = 0.5, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """Counts of every text, ``base_failed`` (fixed limits) and ``kept`` (the verdict).
 
     A text fails the fixed limits with fewer than ``min_words`` words or more than the share
@@ -138,15 +187,5 @@ def judged_texts(docs: DataFrame, max_distance: float = 5.0, steps: int = 3, min
     rows = written(rows.select("doc_id", "lang", "source", *COUNTS, failed.alias("base_failed"), *(c.alias(n) for n, c in _measures().items())), "statistics")
 
     passed = rows.where("not base_failed")
-    middle = passed.groupBy("lang", "source").agg(*(F.percentile_approx(m, 0.5).alias(f"m{i}") for i, m in enumerate(MEASURES)))
-    lower = {f"l{i}{j}": F.lit(2 * LEAST_SPREAD[MEASURES[i]] if i == j else 0.0) for i in range(len(MEASURES)) for j in range(i + 1)}
-    centres = written(middle.withColumns(lower), "centres")
-    for _ in range(steps):
-        far = _distance(passed, centres)
-        limit = far.groupBy("lang", "source").agg(F.percentile_approx("distance", NEAREST).alias("limit"), F.count("*").alias("n"))
-        usual = F.percentile_approx("limit", 0.5).over(Window.partitionBy("lang"))
-        limit = limit.select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), ((F.col("limit") * F.col("n") + usual * PRIOR_TEXTS) / (F.col("n") + PRIOR_TEXTS)).alias("limit"))
-        same = F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))
-        centres = written(_centres(far.join(limit, same).withColumn("near", F.col("distance") <= F.col("limit"))), "centres")
-    fine = _distance(passed, centres).select("doc_id", *COUNTS, "base_failed", (F.col("distance") <= max_distance**2).alias("kept"))
+    fine = _distance(passed, robust_centres(passed)).select("doc_id", *COUNTS, "base_failed", (F.col("distance") <= max_distance**2).alias("kept"))
     return fine.union(rows.where("base_failed").select("doc_id", *COUNTS, "base_failed", F.lit(False).alias("kept")))

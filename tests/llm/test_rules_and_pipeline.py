@@ -31,6 +31,16 @@ def test_junk_goes_and_clean_texts_stay(spark, data_root):
     assert sum(good) / len(good) > 0.99 and sum(bad) / len(bad) < 0.02
 
 
+def test_junk_goes_from_a_source_that_has_much_of_it(documents):
+    # Made-up texts: two of five are junk full of signs and capitals.
+    def text(i):
+        words = [f"{'w' * (1 + (i + k) % 5)}{k}" for k in range(60 + i % 30)]
+        return " ".join(f"{w}$$#BUY" for w in words) if i % 5 < 2 else " ".join(words)
+
+    got = {r.doc_id: (r.base_failed, r.kept) for r in outliers.judged_texts(documents([text(i) for i in range(400)])).collect()}
+    assert got == {i: (False, i % 5 >= 2) for i in range(400)}
+
+
 def test_rules_with_null_groups_and_empty_tables(spark, documents):
     text = " ".join(f"word{i}" for i in range(60))
     docs = documents([text, text, None], lang=None, source=None)
