@@ -1,6 +1,6 @@
 """Corpus jobs over a folder of tables: each applies one operator to a whole table.
 
-``base_dir`` holds ``documents``, ``benchmark``, ``labels`` and ``pages`` as Parquet. The
+``base_dir`` holds ``documents``, ``benchmark``, ``labels``, ``pages`` and ``embeddings`` as Parquet. The
 operators return texts, spans and files; these jobs reduce them to one short row for each
 document or page, with digests to compare runs by.
 """
@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellcensus.llm import archives, class_lm, compression_quality, contamination, kernel_language, outliers, pieces, repeats, shards, simhash
+from cellcensus.llm import archives, class_lm, compression_quality, contamination, kernel_language, outliers, pieces, projection_forest, ranked_search, repeats, shards, simhash
 from cellcensus.session import scratch_path
 
 
@@ -99,3 +99,13 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     docs, held_out = _table(spark, base_dir, "documents"), in_fold(4, 2)
     model = kernel_language.fit(docs, ~held_out)
     return kernel_language.with_language(docs.select("doc_id", "text"), model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def item_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the 20 documents that match each benchmark item best, to see where its text comes from."""
+    return ranked_search.best_documents(_table(spark, base_dir, "documents"), _table(spark, base_dir, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the 20 nearest of all vectors for one vector in twenty, to judge how an embedding groups texts."""
+    return projection_forest.nearest(_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
