@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.llm import flat
-from cellcensus.llm.tables import only_column
+from cellcensus.llm.tables import fresh, only_column
 
 #: ASCII letters, digits and all bytes of other characters make words.
 BREAKS = np.ones(256, bool)
@@ -224,8 +224,10 @@ def _joined(spans: list[dict]) -> list[dict]:
 def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, most_covered: float = 0.5, item_id: str = "item_id", text: str = "text") -> DataFrame:
     """Cut the benchmark passages out of texts, and drop texts of which more than ``most_covered`` is benchmark.
 
-    Returns the columns of ``docs``. Texts without matches stay as they are.
+    Returns the columns of ``docs``, whatever their names. Texts without matches stay as they are.
     """
+    own = {c: fresh(docs, f"_{c}") for c in docs.columns if c.lower() in ("n_words", "matches", "items")}
+    columns, docs = docs.columns, docs.withColumnsRenamed(own)
     found = benchmark_matches(docs, items, window, item_id, text)
     covered = F.aggregate("matches", F.lit(0), lambda n, s: n + s.stop - s.start)
     kept = found.where(covered <= most_covered * F.col("n_words"))
@@ -245,4 +247,4 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, most
                     column = flat.without_words(column, words, removed)
                 yield pa.RecordBatch.from_arrays([column if n == text else part.column(n) for n in names], names)
 
-    return kept.mapInArrow(run, docs.schema)
+    return kept.mapInArrow(run, docs.schema).toDF(*columns)

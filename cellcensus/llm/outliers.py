@@ -39,8 +39,8 @@ def text_statistics(docs: DataFrame, text: str = "text", kept: tuple[str, ...] =
     """The ``kept`` columns and the counts of each text, all zero for null or empty ones.
 
     ``n_repeat_words`` counts the words that stand in a window of three words found twice or
-    more. Windows are told apart by their hash, of which at least 40 bits count in texts of up
-    to 16 million words.
+    more. Windows of a text are told apart by 64-bit hashes. A text of any length is one row of
+    one task, which needs about 100 bytes for each of its words.
     """
     only_column(docs, text)
     text_column = F.coalesce(F.col(f"`{text}`"), F.lit(""))
@@ -52,24 +52,23 @@ def text_statistics(docs: DataFrame, text: str = "text", kept: tuple[str, ...] =
         F.regexp_count("_text", F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         F.regexp_count("_text", F.lit("[A-Z]")).cast("long").alias("n_capitals"),
     )
-    # A key holds the hash of a window above its position, so sorting puts equal windows side by side.
     rows = rows.select(
         *kept, "n_symbols", "n_capitals", "_words",
         F.size("_words").cast("long").alias("n_words"),
         F.size("_lines").cast("long").alias("n_lines"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
-        F.expr("int(ceil(log2(size(_words) + 1)))").alias("_bits"),
     )
     rows = rows.select(
-        *kept, "n_symbols", "n_capitals", "n_words", "n_lines", "n_dup_lines", "_bits",
+        *kept, "n_symbols", "n_capitals", "n_words", "n_lines", "n_dup_lines",
         F.length(F.array_join("_words", "")).cast("long").alias("word_chars"),
         F.expr("""sort_array(if(n_words < 3, array(), transform(sequence(0, int(n_words) - 3),
-            i -> shiftleft(xxhash64(_words[i], _words[i + 1], _words[i + 2]), _bits) | bigint(i))))""").alias("_keys"),
+            i -> named_struct('hash', xxhash64(_words[i], _words[i + 1], _words[i + 2]), 'at', bigint(i)))))""").alias("_keys"),
     )
+    # Sorting puts equal windows side by side.
     rows = rows.withColumn("_found", F.expr("""sort_array(transform(filter(_keys, (k, i) ->
-            (i > 0 and shiftright(k, _bits) = shiftright(_keys[greatest(i - 1, 0)], _bits)) or
-            (i < size(_keys) - 1 and shiftright(k, _bits) = shiftright(_keys[least(i + 1, size(_keys) - 1)], _bits))),
-            k -> k & (shiftleft(1L, _bits) - 1)))"""))
+            (i > 0 and k.hash = _keys[greatest(i - 1, 0)].hash) or
+            (i < size(_keys) - 1 and k.hash = _keys[least(i + 1, size(_keys) - 1)].hash)),
+            k -> k.at))"""))
     repeated = F.expr("""aggregate(_found, named_struct('n', 0L, 'stop', 0L),
             (a, at) -> named_struct('n', a.n + at + 3 - greatest(a.stop, at), 'stop', at + 3), a -> a.n)""")
     return rows.select(*kept, *COUNTS[:4], repeated.alias("n_repeat_words"), "n_capitals", "n_lines")
@@ -107,7 +106,7 @@ def _centres(rows: DataFrame) -> DataFrame:
     near = F.col("near").cast("double")
     sums = [F.sum(near * F.col(m)).alias(f"s{i}") for i, m in enumerate(MEASURES)]
     sums += [F.sum(near * F.col(MEASURES[i]) * F.col(MEASURES[j])).alias(f"s{i}{j}") for i, j in pairs]
-    moments = rows.groupBy("lang", "source", "start").agg(F.sum(near).alias("n"), *sums)
+    moments = rows.groupBy("lang", "source", "start").agg(F.sum(near).alias("n"), *sums).coalesce(1)
     whole = Window.partitionBy("lang", "start")
     keys = [f"{i}" for i in range(len(MEASURES))] + [f"{i}{j}" for i, j in pairs]
     n, prior = F.col("n"), F.lit(PRIOR_TEXTS)
@@ -145,7 +144,7 @@ def _starts(rows: DataFrame) -> DataFrame:
 def _step(rows: DataFrame, centres: DataFrame) -> DataFrame:
     """Centres estimated anew from the nearest texts of each group and start."""
     far = _distance(rows, centres)
-    limit = far.groupBy("lang", "source", "start").agg(F.percentile_approx("distance", NEAREST).alias("limit"), F.count("*").alias("n"))
+    limit = far.groupBy("lang", "source", "start").agg(F.percentile_approx("distance", NEAREST).alias("limit"), F.count("*").alias("n")).coalesce(1)
     usual = F.percentile_approx("limit", 0.5).over(Window.partitionBy("lang", "start"))
     limit = limit.select(
         F.col("lang").alias("_lang"), F.col("source").alias("_source"), F.col("start").alias("_start"),
@@ -156,13 +155,17 @@ def _step(rows: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def robust_centres(rows: DataFrame) -> DataFrame:
-    """The centre and covariance with the smallest determinant for each language and source."""
+    """The centre and covariance with the smallest determinant for each language and source.
+
+    Texts are aggregated in parallel. What follows has one short row for each language, source
+    and start, and runs in one task, since a shuffle of its own would take longer.
+    """
     centres = written(_starts(rows), "centres")
     group = ["lang", "source", "start"]
     state = F.struct(*(c for c in centres.columns if c not in group))
     falling = True
     while falling:
-        both = centres.select(*group, state.alias("old")).unionByName(_step(rows, centres).select(*group, state.alias("new")), allowMissingColumns=True)
+        both = centres.select(*group, state.alias("old")).unionByName(_step(rows, centres).select(*group, state.alias("new")), allowMissingColumns=True).coalesce(1)
         both = both.groupBy(*group).agg(F.max("old").alias("old"), F.max("new").alias("new"))
         falls = F.coalesce(F.col("new.determinant") < (1 - LEAST_FALL) * F.col("old.determinant"), F.lit(False))
         both = written(both.select(*group, falls.alias("falls"), F.when(falls, F.col("new")).otherwise(F.col("old")).alias("state")), "centres")
@@ -179,13 +182,28 @@ def judged_texts(docs: DataFrame, max_distance: float = 5.0, min_words: int = 50
     the centre of their language and source are rejected. Null languages and sources form
     groups of their own; null texts have no words and fail. Repeated rows are judged alike.
     """
-    for name in (id_col, "lang", "source"):
+    only_column(docs, id_col)
+    judged = _judged(docs, F.col(f"`{id_col}`"), max_distance, min_words, max_repeated, text)
+    return judged.select(F.col("row").alias("doc_id"), *COUNTS, "base_failed", "kept")
+
+
+def good_texts(docs: DataFrame, max_distance: float = 5.0, min_words: int = 50, max_repeated: float = 0.5, text: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judged_texts`` keeps, each judged by its own text; ids play no part.
+
+    Rows travel beside their counts, so texts are neither shuffled nor joined.
+    """
+    judged = _judged(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)), max_distance, min_words, max_repeated, text)
+    return judged.where("kept").select("row.*")
+
+
+def _judged(docs: DataFrame, row: Column, max_distance: float, min_words: int, max_repeated: float, text: str) -> DataFrame:
+    """``row``, the counts of its text, ``base_failed`` and ``kept``."""
+    for name in ("lang", "source", text):
         only_column(docs, name)
-    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), "lang", "source", F.col(f"`{text}`").alias("text"))
-    rows = text_statistics(rows)
+    rows = text_statistics(docs.select(row.alias("row"), "lang", "source", F.col(f"`{text}`").alias("text")), kept=("row", "lang", "source"))
     failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    rows = written(rows.select("doc_id", "lang", "source", *COUNTS, failed.alias("base_failed"), *(c.alias(n) for n, c in _measures().items())), "statistics")
+    rows = written(rows.select("row", "lang", "source", *COUNTS, failed.alias("base_failed"), *(c.alias(n) for n, c in _measures().items())), "statistics")
 
     passed = rows.where("not base_failed")
-    fine = _distance(passed, robust_centres(passed)).select("doc_id", *COUNTS, "base_failed", (F.col("distance") <= max_distance**2).alias("kept"))
-    return fine.union(rows.where("base_failed").select("doc_id", *COUNTS, "base_failed", F.lit(False).alias("kept")))
+    fine = _distance(passed, robust_centres(passed)).select("row", *COUNTS, "base_failed", (F.col("distance") <= max_distance**2).alias("kept"))
+    return fine.union(rows.where("base_failed").select("row", *COUNTS, "base_failed", F.lit(False).alias("kept")))

@@ -29,7 +29,8 @@ from pyspark.sql import functions as F
 
 from cellcensus.llm import flat
 from cellcensus.llm.components import components
-from cellcensus.llm.tables import extended, only_column, written
+from cellcensus.llm.tables import extended, fresh, only_column, written
+from cellcensus.session import broadcast_if_small
 
 BITS = 64
 #: Bits set in each byte value, lowest bit first.
@@ -215,6 +216,22 @@ def near_duplicates(docs: DataFrame, max_bits: int = 2, shingle: int = 3, seed:
     return found.select("doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(docs: DataFrame, max_bits: int = 2, shingle: int = 3, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest id, or any of several with it; null ids come last.
+
+    Rows are numbered and compared each by itself, so repeated and null ids do no harm. Only the
+    numbers of dropped rows are joined back; texts are shuffled only if these are too many to broadcast.
+    """
+    for name in (id_col, text):
+        only_column(docs, name)
+    number = fresh(docs, "_number")
+    docs = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col(f"`{id_col}`").isNull().alias("unnamed"), F.col(f"`{id_col}`").alias("id"), F.col(number).alias("number"))
+    groups = near_duplicates(docs.select(key.alias("key"), F.col(f"`{text}`").alias("text")), max_bits, shingle, id_col="key")
+    dropped = written(groups.where("doc_id.number != component_id.number").select(F.col("doc_id.number").alias(number)), "dropped")
+    return docs.join(broadcast_if_small(dropped, F.lit(8)), number, "left_anti").drop(number)
+
+
 def _links(classes: DataFrame, max_bits: int) -> DataFrame:
     """Links that connect all fingerprints within ``max_bits``, without listing all pairs."""
     masks = probe_masks(*bit_agreement(classes), max_bits)

@@ -68,3 +68,27 @@ def test_pipeline_takes_an_empty_table(spark, data_root):
     for _, stage in corpus_pipeline.STAGES:
         docs = stage(spark, docs, folder)
     assert docs.count() == 0
+
+
+def test_stages_judge_each_row_by_itself(spark, data_root):
+    # Made-up rows: a good and a bad text share an id, others have none, and own columns have names that operators use.
+    good, other = (" ".join(f"{w}{i % 50}{'ab'[i % 2] * (i % 7)}" for i in range(80)) for w in ("word", "term"))
+    rows = [(1, good, 5.5, ["a"]), (1, "too short", 6.5, ["b"]), (None, "short", 7.5, None), (None, other, 8.5, None), (None, other, 9.5, None), (2, None, 1.5, None)]
+    schema = "doc_id long, text string, n_words double, items array<string>"
+    docs = spark.createDataFrame(rows, schema).selectExpr("*", "'en' as lang", "'web' as source", "0L as n_chars", "doc_id as matches", "doc_id as row").repartition(3)
+    stages = dict(corpus_pipeline.STAGES)
+    kept = stages["quality rules"](spark, docs, "")
+    assert sorted(r.n_words for r in kept.collect()) == [5.5, 8.5, 9.5]
+    kept = stages["near-duplicates"](spark, kept, "")
+    assert sorted((r.n_words, r["items"]) for r in kept.collect())[0] == (5.5, ["a"]) and kept.count() == 2
+    for name in ("repeated passages", "benchmark passages"):
+        kept = stages[name](spark, kept, str(data_root / "odd"))
+        assert kept.schema.simpleString() == docs.schema.simpleString()
+        assert {(r.text, r.matches, r.n_chars) for r in kept.collect()} == {(good, 1, len(good)), (other, None, len(other))}
+
+
+def test_windows_of_a_long_text_are_told_apart(documents, split_words):
+    # A text of 300,000 words in which one window of three words is repeated.
+    text = " ".join(str(i) for i in range(300_000)) + " 5 6 7"
+    row = outliers.judged_texts(documents([text])).first()
+    assert (row.n_words, row.n_repeat_words) == (300_003, 6)
