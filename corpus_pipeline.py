@@ -1,7 +1,8 @@
 """From raw documents to training tokens: five stages, each over all that the one before kept.
 
 ``STAGES`` names the stages in order. A stage is a function of ``(spark, docs, base_dir)``
-that returns documents with the columns it was given, and the last one the tokens. ``run``
+that returns documents with the columns it was given, and the last one the tokens. Null and
+repeated ids, null texts and further columns of any name are allowed in all of them. ``run``
 writes what each stage returns to the shared checkpoint folder, so a later stage never
 repeats an earlier one.
 """
@@ -9,6 +10,7 @@ repeats an earlier one.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,39 +21,46 @@ from cellcensus.llm.tables import written
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Drop documents that fail the quality rules."""
-    rejected = outliers.judged_texts(docs).where("not kept").select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that fail the quality rules, null and empty texts among them."""
+    return outliers.good_texts(docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    copies = simhash.near_duplicates(docs).where("doc_id != component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the smallest id of each group of near-duplicates.
+
+    Null and empty texts form one group, and repeated rows are copies like any other.
+    """
+    return simhash.without_near_duplicates(docs)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut passages of 50 words and more that an earlier document holds."""
-    return _measured(repeats.without_repeats(docs), docs)
+    """Cut passages of 50 words and more that a document with a smaller id holds.
+
+    Documents without an id stay whole; rows that repeat an id count as one document.
+    """
+    return _with_new_texts(docs, repeats.without_repeats)
 
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Cut benchmark passages, and drop documents that are mostly benchmark."""
+    """Cut benchmark passages, and drop documents that are mostly benchmark. Null texts stay null."""
     items = spark.read.parquet(f"{base_dir}/benchmark.parquet")
-    return _measured(contamination.without_benchmarks(docs, items), docs)
+    return _with_new_texts(docs, lambda rows: contamination.without_benchmarks(rows, items))
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The piece ids of each text, ended by the end id, and whether they decode to the text again."""
+    """The piece ids of each text, ended by the end id, and whether they decode to the text again. Null texts count as empty."""
     model = Path(os.environ["TOKENIZER_DIR"]) / "piece_bpe_32k.model"
     coded = pieces.with_pieces(docs.select("doc_id", "lang", "source", "text"), model)
     restored = F.col("decoded") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "lang", "source", F.size("piece_ids").alias("n_tokens"), "piece_ids", restored.alias("restored"))
 
 
-def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of ``docs``, with the length of the new texts."""
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+def _with_new_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply an edit of texts and measure them anew; it neither sees nor changes the other columns, whatever their names."""
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c not in ("text", "n_chars")), F.lit(0).alias("_"))
+    edited = edit(docs.select("doc_id", "text", others.alias("others")))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return edited.select(*(new.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns))
 
 
 STAGES = [
