@@ -11,12 +11,10 @@ task never holds more than one block whatever the number of items.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -184,13 +182,22 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, item_
     Items that repeat an id count once, and a null item id reads as an empty name. Columns
     of the three names are replaced. Texts pass once for each block of items.
     """
+    return _matched(docs, items, window, item_id, text, block_words)
+
+
+def _matched(docs: DataFrame, items: DataFrame, window: int, item_id: str, text: str, block_words: int, finish: Callable[[pa.RecordBatch], pa.RecordBatch] | None = None) -> DataFrame:
+    """The matches of ``benchmark_matches``, or what ``finish`` makes of them: rows with the columns of ``docs``.
+
+    It runs in the tasks that find the matches, so an executor needs no second set of Python workers.
+    """
+    schema = docs.schema
     for frame, name in ((docs, text), (items, text), (items, item_id)):
         only_column(frame, name)
     docs = docs.drop("n_words", "matches", "items")
     none = {"n_words": F.lit(0).cast("long"), "matches": F.array().cast("array<struct<start:int,stop:int>>"), "items": F.array().cast("array<string>")}
     out, session = docs.withColumns(none), docs.sparkSession
 
-    def matcher(shared):
+    def matcher(shared, last: bool):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             automaton = shared.value
             for batch in batches:
@@ -201,13 +208,18 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, window: int = 10, item_
                             spans[t] = _joined(spans[t] + old)
                     names = [sorted({*a, *b}) for a, b in zip(names, part.column("items").to_pylist(), strict=True)]
                     new = {"n_words": pa.array(words.count), "matches": pa.array(spans, part.schema.field("matches").type), "items": pa.array(names, pa.list_(pa.string()))}
-                    yield pa.RecordBatch.from_arrays([new.get(n, part.column(n)) for n in part.schema.names], part.schema.names)
+                    found = pa.RecordBatch.from_arrays([new.get(n, part.column(n)) for n in part.schema.names], part.schema.names)
+                    yield finish(found) if last and finish else found
 
         return run
 
     blocks = item_blocks(items, window, item_id, text, block_words)
-    for automaton in chain([next(blocks, ItemAutomaton([], window))], blocks):
-        out = out.mapInArrow(matcher(session.sparkContext.broadcast(automaton)), out.schema)
+    automaton = next(blocks, ItemAutomaton([], window))
+    while automaton is not None:
+        following = next(blocks, None)
+        last = following is None
+        out = out.mapInArrow(matcher(session.sparkContext.broadcast(automaton), last), schema if last and finish else out.schema)
+        automaton = following
     return out
 
 
@@ -228,23 +240,20 @@ def without_benchmarks(docs: DataFrame, items: DataFrame, window: int = 10, most
     """
     own = {c: fresh(docs, f"_{c}") for c in docs.columns if c.lower() in ("n_words", "matches", "items")}
     columns, docs = docs.columns, docs.withColumnsRenamed(own)
-    found = benchmark_matches(docs, items, window, item_id, text)
-    covered = F.aggregate("matches", F.lit(0), lambda n, s: n + s.stop - s.start)
-    kept = found.where(covered <= most_covered * F.col("n_words"))
     names = docs.columns
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in flat.batches(batch, text):
-                column = part.column(text)
-                matches = part.column("matches")
-                if pc.any(pc.greater(pc.list_value_length(matches), 0)).as_py():
-                    words = flat.split_words(column, BREAKS, lower=True)
-                    removed = np.zeros(len(words.start), bool)
-                    for first, spans in zip(words.first, matches.to_pylist(), strict=True):
-                        for s in spans:
-                            removed[first + s["start"] : first + s["stop"]] = True
-                    column = flat.without_words(column, words, removed)
-                yield pa.RecordBatch.from_arrays([column if n == text else part.column(n) for n in names], names)
-
-    return kept.mapInArrow(run, docs.schema).toDF(*columns)
+    def cut(found: pa.RecordBatch) -> pa.RecordBatch:
+        matches = found.column("matches").to_pylist()
+        covered = np.array([sum(s["stop"] - s["start"] for s in spans) for spans in matches], np.int64)
+        column = found.column(text)
+        if covered.any():
+            words = flat.split_words(column, BREAKS, lower=True)
+            removed = np.zeros(len(words.start), bool)
+            for first, spans in zip(words.first, matches, strict=True):
+                for s in spans:
+                    removed[first + s["start"] : first + s["stop"]] = True
+            column = flat.without_words(column, words, removed)
+        kept = pa.array(covered <= most_covered * np.asarray(found.column("n_words")))
+        return pa.RecordBatch.from_arrays([column if n == text else found.column(n) for n in names], names).filter(kept)
+
+    return _matched(docs, items, window, item_id, text, BLOCK_WORDS, cut).toDF(*columns)

@@ -19,7 +19,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellcensus.llm.tables import only_column, written
+from cellcensus.llm.tables import fresh, only_column, written
+from cellcensus.session import broadcast_if_small
 
 WHITE = r"[\x20\x09-\x0D]+"
 MEASURES = ("word_length", "symbols", "capitals", "repeated", "lines")
@@ -182,28 +183,28 @@ def judged_texts(docs: DataFrame, max_distance: float = 5.0, min_words: int = 50
     the centre of their language and source are rejected. Null languages and sources form
     groups of their own; null texts have no words and fail. Repeated rows are judged alike.
     """
-    only_column(docs, id_col)
-    judged = _judged(docs, F.col(f"`{id_col}`"), max_distance, min_words, max_repeated, text)
-    return judged.select(F.col("row").alias("doc_id"), *COUNTS, "base_failed", "kept")
+    for name in (id_col, "lang", "source"):
+        only_column(docs, name)
+    rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), "lang", "source", F.col(f"`{text}`").alias("text"))
+    rows = text_statistics(rows)
+    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
+    rows = written(rows.select("doc_id", "lang", "source", *COUNTS, failed.alias("base_failed"), *(c.alias(n) for n, c in _measures().items())), "statistics")
+
+    passed = rows.where("not base_failed")
+    fine = _distance(passed, robust_centres(passed)).select("doc_id", *COUNTS, "base_failed", (F.col("distance") <= max_distance**2).alias("kept"))
+    return fine.union(rows.where("base_failed").select("doc_id", *COUNTS, "base_failed", F.lit(False).alias("kept")))
 
 
 def good_texts(docs: DataFrame, max_distance: float = 5.0, min_words: int = 50, max_repeated: float = 0.5, text: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judged_texts`` keeps, each judged by its own text; ids play no part.
 
-    Rows travel beside their counts, so texts are neither shuffled nor joined.
+    Rows with the same text, language and source get the same verdict. So rejected ones are known
+    by a 128-bit hash of these, and texts are shuffled only if there are too many to broadcast.
     """
-    judged = _judged(docs, F.struct(*(F.col(f"`{c}`") for c in docs.columns)), max_distance, min_words, max_repeated, text)
-    return judged.where("kept").select("row.*")
-
-
-def _judged(docs: DataFrame, row: Column, max_distance: float, min_words: int, max_repeated: float, text: str) -> DataFrame:
-    """``row``, the counts of its text, ``base_failed`` and ``kept``."""
-    for name in ("lang", "source", text):
-        only_column(docs, name)
-    rows = text_statistics(docs.select(row.alias("row"), "lang", "source", F.col(f"`{text}`").alias("text")), kept=("row", "lang", "source"))
-    failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
-    rows = written(rows.select("row", "lang", "source", *COUNTS, failed.alias("base_failed"), *(c.alias(n) for n, c in _measures().items())), "statistics")
-
-    passed = rows.where("not base_failed")
-    fine = _distance(passed, robust_centres(passed)).select("row", *COUNTS, "base_failed", (F.col("distance") <= max_distance**2).alias("kept"))
-    return fine.union(rows.where("base_failed").select("row", *COUNTS, "base_failed", F.lit(False).alias("kept")))
+    hashed, columns = fresh(docs, "_hash"), ("lang", "source", f"`{text}`")
+    seeds = (F.lit(seed) for seed in (1, 2))
+    # Nulls do not change a hash, so it also takes which columns are null.
+    docs = docs.withColumn(hashed, F.struct(*(F.xxhash64(seed, *columns, *(F.col(c).isNull() for c in columns)).alias(f"h{i}") for i, seed in enumerate(seeds))))
+    verdicts = judged_texts(docs, max_distance, min_words, max_repeated, hashed, text)
+    rejected = written(verdicts.where("not kept").select(F.col("doc_id").alias(hashed)).distinct(), "rejected")
+    return docs.join(broadcast_if_small(rejected, F.lit(24)), hashed, "left_anti").drop(hashed)
