@@ -171,17 +171,22 @@ def unit_daily_flows(events: DataFrame, cell_units: DataFrame) -> DataFrame:
     return moves.groupBy("date", "from_lau_id", "to_lau_id").agg(F.count_distinct("user_id").alias("user_count"))
 
 
-def users_by_home_unit(events: DataFrame, cell_units: DataFrame) -> DataFrame:
-    """``lau_id, home_user_count``: users by the unit where they are seen most.
+def home_units(events: DataFrame, cell_units: DataFrame) -> DataFrame:
+    """``user_id, lau_id``: the unit where each user is seen most.
 
     A user's home is the unit with most distinct event dates, then most distinct calendar
-    hours, then the smallest id. Units that are nobody's home have no row.
+    hours, then the smallest id. Users seen in no unit have no row.
     """
     cells, _, _ = _lookup_sides(cell_units, DEFAULT_BROADCAST_BYTES)
     seen = events.select("user_id", "date", hour_of(F.col("timestamp")).alias("hour"), "cell_id").join(cells, "cell_id")
     stays = seen.groupBy("user_id", "lau_id").agg(F.count_distinct("date").alias("days"), F.count_distinct("hour").alias("hours"))
     homes = stays.groupBy("user_id").agg(F.min(F.struct(-F.col("days"), -F.col("hours"), "lau_id")).alias("home"))
-    return homes.groupBy("home.lau_id").agg(F.count(F.lit(1)).alias("home_user_count"))
+    return homes.select("user_id", "home.lau_id")
+
+
+def users_by_home_unit(events: DataFrame, cell_units: DataFrame) -> DataFrame:
+    """``lau_id, home_user_count``: users by their home unit. Units that are nobody's home have no row."""
+    return home_units(events, cell_units).groupBy("lau_id").agg(F.count(F.lit(1)).alias("home_user_count"))
 
 
 def cells_per_unit(units: DataFrame, cell_units: DataFrame) -> DataFrame:

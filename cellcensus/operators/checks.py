@@ -23,6 +23,7 @@ from cellcensus.functions.geometry import (
 from cellcensus.operators.prepare import normalize_cells, normalize_events, prepare_units
 from cellcensus.schemas import (
     CELL_ID_MAX,
+    COUNTRY_CODE_MAX,
     CELLS_TABLE,
     DEFAULT_COUNTRY,
     EVENTS_TABLE,
@@ -227,6 +228,7 @@ def validate_units(
         (F.col("lau_name").isNull(), "lau_name null"),
         (too_long(F.col("lau_id"), LAU_ID_MAX), "lau_id too long"),
         (too_long(F.col("lau_name"), LAU_NAME_MAX), "lau_name too long"),
+        (too_long(F.col("country_code"), COUNTRY_CODE_MAX), "country_code too long"),
         (F.coalesce(F.col("_id_rows"), F.lit(0)) >= 2, "lau_id repeated"),
         (not_areal, "geometry not areal"),
         (open_ring, "ring not closed"),

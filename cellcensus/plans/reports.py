@@ -11,6 +11,8 @@ a date report uses the latest stored event date.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +22,7 @@ from cellcensus.functions.timeparse import date_param
 from cellcensus.operators import analytics as A
 from cellcensus.operators import checks as C
 from cellcensus.operators import delivery_quality as Q
+from cellcensus.operators import movement as M
 from cellcensus.operators import spatial as S
 from cellcensus.operators.prepare import (
     country_features,
@@ -31,6 +34,7 @@ from cellcensus.operators.prepare import (
 from cellcensus.functions import geometry as G
 from cellcensus.schemas import DEFAULT_COUNTRY, RAW_CELLS, RAW_EVENTS
 from cellcensus.session import materialize
+from cellcensus.sinks.store import Store
 from cellcensus.sources.deliveries import delivery_day_column, delivery_days, on_day, scan_day
 
 # ---------------------------------------------------------------- parameters
@@ -70,11 +74,31 @@ def stored_units(spark: SparkSession, base_dir: str, country_code: str = DEFAULT
 def stored_cell_units(
     spark: SparkSession, base_dir: str, units: DataFrame | None = None
 ) -> DataFrame:
-    """The cell-to-unit lookup for the stored plan and the accepted units."""
+    """The cell-to-unit lookup for the stored plan and the accepted units.
+
+    A store keeps it, so only cells that no load has looked up yet are placed here.
+    """
     w = Warehouse(base_dir)
+    if w.store:
+        known, missing = located_cells(spark, w.store)
+        if missing.isEmpty():
+            return known
+        return known.unionByName(S.cells_in_units(missing, w.store.units(spark) if units is None else units))
     return S.cells_in_units(w.stored_cells(spark), units if units is not None else stored_units(spark, base_dir))
 
 
+def located_cells(spark: SparkSession, store: Store) -> tuple[DataFrame, DataFrame]:
+    """The units around a store's cells as its loads found them, and the cells not looked up yet.
+
+    A cell counts as looked up at its present position only, so a reloaded plan day is placed anew.
+    """
+    cells = store.cells(spark).select("cell_id", "latitude", "longitude")
+    located = store.located_cells(spark).distinct().withColumnsRenamed({c: f"_{c}" for c in cells.columns})
+    same = reduce(and_, (F.col(c).eqNullSafe(F.col(f"_{c}")) for c in cells.columns))
+    known = cells.join(located, same).where(F.col("lau_id").isNotNull()).select("cell_id", "lau_id", "lau_name")
+    return known, cells.join(located, same, "left_anti")
+
+
 def accepted_raw_events(spark: SparkSession, base_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every accepted raw event of the delivery window."""
     return C.accepted_events(Warehouse(base_dir).raw_events(spark), keep)
@@ -448,3 +472,27 @@ def users_by_home_unit(spark: SparkSession, base_dir: str) -> DataFrame:
         .select("lau_id", "lau_name", "population", F.coalesce("home_user_count", F.lit(0)).cast("long").alias("home_user_count"))
         .orderBy("lau_id")
     )
+
+
+def stay_episodes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long each user remained in each unit, stay by stay."""
+    return M.stay_episodes(Warehouse(base_dir).stored_events(spark), stored_cell_units(spark, base_dir))
+
+
+def unit_visitor_origins(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Users in each unit and day by home unit, to tell residents from visitors."""
+    events, lookup = Warehouse(base_dir).stored_events(spark), materialize(stored_cell_units(spark, base_dir))
+    return M.unit_visitor_origins(events, lookup, A.home_units(events, lookup)).orderBy("date", "lau_id", "home_lau_id")
+
+
+def cell_handover_anomalies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Moves from and to each stored cell, and how many of them no traveller could make, to find misplaced antennas."""
+    w = Warehouse(base_dir)
+    return M.cell_handover_anomalies(w.stored_events(spark), w.stored_cells(spark)).orderBy("cell_id")
+
+
+def events_at_daily_positions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every accepted raw event at the position that its cell's antenna had on that date."""
+    w = Warehouse(base_dir)
+    history = Q.cell_position_history(w.raw_cells(spark), w.stored_cells(spark))
+    return M.events_at_daily_positions(accepted_raw_events(spark, base_dir), history)

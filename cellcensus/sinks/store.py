@@ -5,6 +5,7 @@ Layout under the store folder::
     events/load_day=D/run=R/date=E/*.parquet     mobile_network_events, by event date
     cells/load_day=D/run=R/*.parquet             mobile_network_cells
     units/*.parquet                              local_admin_units
+    cell_units/units=U/run=R/*.parquet           the units around each cell, for unit table U
     rejected/{events,cells,units}/...            rejected rows with their reasons
     progress/delivery_day=D/*.parquet            counts of each completed backfill day
     id_marks/run=R/*.parquet                     highest event id each load wrote
@@ -40,6 +41,9 @@ EVENT_FILES = T.StructType(
     + [T.StructField("date", T.DateType())]
 )
 CELL_FILES = T.StructType(STORED_CELLS.fields + _LOAD_COLUMNS)
+CELL_UNITS = T.StructType(
+    [f for f in STORED_CELLS.fields if f.name != "date"] + [T.StructField("lau_id", T.StringType()), T.StructField("lau_name", T.StringType())]
+)
 _MARKS = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("run", T.StringType())])
 
 
@@ -101,6 +105,33 @@ class Store:
     def units(self, spark: SparkSession) -> DataFrame:
         return _read_or_empty(spark, self.path("units"), STORED_UNITS)
 
+    def events_by_load(self, spark: SparkSession) -> DataFrame:
+        """The stored events with ``load_day``, the delivery day whose load wrote them; null for seed events."""
+        loaded = self.loaded_events(spark).drop("run")
+        if self.seed_events:
+            return spark.read.parquet(self.seed_events).withColumn("load_day", F.lit(None).cast("date")).select(*loaded.columns).unionByName(loaded)
+        return loaded
+
+    def cells_by_load(self, spark: SparkSession) -> DataFrame:
+        """The stored cells with ``load_day``, the delivery day whose load wrote them; null for seed cells."""
+        loaded = self.loaded_cells(spark).drop("run")
+        if self.seed_cells:
+            return spark.read.parquet(self.seed_cells).withColumn("load_day", F.lit(None).cast("date")).select(*loaded.columns).unionByName(loaded)
+        return loaded
+
+    def located_cells(self, spark: SparkSession) -> DataFrame:
+        """Cells that were looked up in the present unit table, one row for each unit around them.
+
+        ``lau_id`` and ``lau_name`` are null for a cell in no unit. A rewritten unit table with
+        other content starts an empty table.
+        """
+        return _read_or_empty(spark, self.path("cell_units", f"units={self._units_mark(spark)}"), CELL_UNITS)
+
+    def _units_mark(self, spark: SparkSession) -> str:
+        """A name for the content of the unit table, whatever the order of its rows."""
+        row = self.units(spark).agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("lau_id", "lau_name", "country_code", "geometry")).alias("h")).first()
+        return f"{row['n']}-{(row['h'] or 0) & (1 << 64) - 1:016x}"
+
     def max_event_id(self, spark: SparkSession) -> int:
         """Highest stored event id, or 0 for an empty table.
 
@@ -168,6 +199,10 @@ class Store:
         )
         return f"{target}/run={run}"
 
+    def write_located_cells(self, located: DataFrame, run: str) -> None:
+        """Add cells to the lookup of the present unit table."""
+        located.to(CELL_UNITS).write.parquet(self.path("cell_units", f"units={self._units_mark(located.sparkSession)}", f"run={run}"))
+
     def write_units(self, units: DataFrame) -> str:
         target = self.path("units")
         units.to(STORED_UNITS).write.mode("overwrite").parquet(target)

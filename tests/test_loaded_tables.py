@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from builders import feature, features_df, rect
+from cellcensus.operators.checks import validate_units
 from cellcensus.plans import reports
 from cellcensus.plans.loading import Inputs, assign_event_ids, clustered_by_date, daily_load, load_cells
 from cellcensus.sinks.store import Store
@@ -112,3 +113,26 @@ def test_event_stream_over_many_files_and_batch_sizes(spark, inputs, workdir, fi
     events = store.events(spark)
     assert events.count() == events.select("id").distinct().count() == 800
     assert store.max_event_id(spark) == events.agg(F.max("id")).first()[0]
+
+
+def test_a_store_keeps_the_units_around_its_cells(spark, inputs, workdir):
+    store = Store(f"{workdir}/store")
+    daily_load(spark, inputs, store, DAY1)
+    assert sorted(r.cell_id for r in store.located_cells(spark).collect()) == ["c1", "c2"]
+    # The second day brings a new cell outside all units; only that one is looked up.
+    deliver(spark, inputs.raw_cells, DAY2, [("c3", 10.0, 24.75, str(DAY2))], PLAN)
+    daily_load(spark, inputs, store, DAY2)
+    assert sorted((r.cell_id, r.lau_id) for r in store.located_cells(spark).collect()) == [("c1", "0001"), ("c2", "0001"), ("c3", None)]
+    known, missing = reports.located_cells(spark, store)
+    assert missing.isEmpty() and {r.cell_id for r in known.collect()} == {"c1", "c2"}
+    # Cells that came without a lookup are placed by the report; another unit table asks for a new lookup.
+    cells = spark.createDataFrame([("c4", 59.43, 24.76, DAY2)], "cell_id string, latitude double, longitude double, date date")
+    store.write_cells(cells, DAY2, "by-hand", replace=False)
+    assert {r.cell_id for r in reports.stored_cell_units(spark, store).collect()} == {"c1", "c2", "c4"}
+    store.write_units(store.units(spark).limit(0))
+    assert store.located_cells(spark).isEmpty()
+
+
+def test_a_long_country_code_is_rejected(spark):
+    rows = [feature("0001", code, "North", "Polygon", [rect(0, 0, 9, 9)]) for code in ("EST",)]
+    assert [r.reasons for r in validate_units(features_df(spark, rows), "EST").collect()] == [["country_code too long"]]
