@@ -6,6 +6,7 @@ Layout under the store folder::
     cells/load_day=D/run=R/*.parquet             mobile_network_cells
     units/*.parquet                              local_admin_units
     cell_units/units=U/run=R/*.parquet           the units around each cell, for unit table U
+    unit_days/run=R/*.parquet                    sketches of the users of each unit and date
     rejected/{events,cells,units}/...            rejected rows with their reasons
     progress/delivery_day=D/*.parquet            counts of each completed backfill day
     id_marks/run=R/*.parquet                     highest event id each load wrote
@@ -44,6 +45,14 @@ CELL_FILES = T.StructType(STORED_CELLS.fields + _LOAD_COLUMNS)
 CELL_UNITS = T.StructType(
     [f for f in STORED_CELLS.fields if f.name != "date"] + [T.StructField("lau_id", T.StringType()), T.StructField("lau_name", T.StringType())]
 )
+UNIT_DAYS = T.StructType(
+    [
+        T.StructField("lau_id", T.StringType()),
+        T.StructField("lau_name", T.StringType()),
+        T.StructField("date", T.DateType()),
+        T.StructField("users", T.BinaryType()),
+    ]
+)
 _MARKS = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("run", T.StringType())])
 
 
@@ -203,6 +212,14 @@ class Store:
         """Add cells to the lookup of the present unit table."""
         located.to(CELL_UNITS).write.parquet(self.path("cell_units", f"units={self._units_mark(located.sparkSession)}", f"run={run}"))
 
+    def add_unit_days(self, summaries: DataFrame, run: str) -> None:
+        """Add the summaries of newly loaded events; those already stored stay as they are."""
+        summaries.write.parquet(self.path("unit_days", f"run={run}"))
+
+    def unit_days(self, spark: SparkSession) -> DataFrame:
+        """Summaries of the users of each unit and date, one from each load that brought some."""
+        return _read_or_empty(spark, self.path("unit_days"), UNIT_DAYS)
+
     def write_units(self, units: DataFrame) -> str:
         target = self.path("units")
         units.to(STORED_UNITS).write.mode("overwrite").parquet(target)
