@@ -209,8 +209,9 @@ def _neighbours(frequent: np.ndarray, classes: np.ndarray, n_classes: int):
 
 
 def _best_classes(before: np.ndarray, after: np.ndarray):
-    """The class under which the neighbours of each word are most likely; rows come sorted by word.
+    """The class under which the neighbours of each word are most likely.
 
+    Rows come sorted by word, with ``n`` occurrences of the word between the same two classes.
     ``before`` and ``after`` hold, for each neighbouring class, its log likelihood under every class.
     """
 
@@ -226,7 +227,8 @@ def _best_classes(before: np.ndarray, after: np.ndarray):
             words = batch.column("word").to_numpy()
             previous, following = np.divmod(batch.column("sides").to_numpy(), len(before))
             start = np.flatnonzero(np.append(True, words[1:] != words[:-1]))
-            n, fit = np.diff(np.append(start, len(words))), np.add.reduceat(before[previous] + after[following], start)
+            times = batch.column("n").to_numpy()
+            n, fit = np.add.reduceat(times, start), np.add.reduceat((before[previous] + after[following]) * times[:, None], start)
             words = words[start]
             if len(last[0]) and last[0][0] == words[0]:
                 n[0] += last[1][0]
@@ -264,6 +266,8 @@ def cluster(training: DataFrame, counts: Counts, class_words: int, n_classes: in
         fit[:, : RARE + 1] = -np.inf
         sides.append(fit)
     rest = training.select("codes", "others").mapInArrow(_neighbours(counts.frequent, classes, total), "word long, sides long")
+    # However frequent a word is, only one row for each pair of classes around it comes together in a task.
+    rest = rest.groupBy("word", "sides").agg(F.count("*").alias("n"))
     rest = rest.repartition("word").sortWithinPartitions("word").mapInArrow(_best_classes(*sides), "word long, n long, class int")
     return classes, written(rest, "classes")
 
@@ -365,6 +369,10 @@ def score_texts(
 ) -> DataFrame:
     """Score every text with a model learned from the rows where ``held_out`` is not true.
 
+    Exchange clustering moves the ``class_words`` most frequent words; every other training word
+    joins the class that fits its neighbours best, once. ``frequent_words`` sets how many counts
+    each task holds, and does not change the result.
+
     Returns ``doc_id``, ``held_out``, ``n_tokens`` (words and the end), ``n_known`` (tokens
     seen in training), ``train_tokens``, ``base_score`` (add-one unigrams) and ``score`` (the
     class model), both log10 probabilities of the whole text. Words stand between ASCII white
