@@ -17,17 +17,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellcensus.llm.labelled import sampled_ids
-from cellcensus.llm.tables import extended, only_column
+from cellcensus.llm.tables import extended, only_column, written
 
 PIECE_BYTES = 2048
 LEVEL = 9
-#: Pieces that the sample takes from one text, evenly spread.
-SAMPLE_PIECES = 12
 
 
 @dataclass
@@ -65,43 +64,62 @@ def packing(compressors: list[zstandard.ZstdCompressor], pieces: list[bytes]) ->
     return np.array([difference, share, share**2, difference * share])
 
 
-def _sample_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _hashed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        taken = []
-        for text in batch.column("text"):
+        for label, text in zip(batch.column("label").to_pylist(), batch.column("text")):
             pieces = _pieces((text.as_py() or "").encode())
-            step = max(1, math.ceil(len(pieces) / SAMPLE_PIECES))
-            taken.append(pieces[::step])
-        yield pa.RecordBatch.from_arrays([batch.column("label"), batch.column("id"), pa.array(taken, pa.list_(pa.binary()))], ["label", "id", "pieces"])
+            order = [xxhash.xxh64_intdigest(p) >> 1 for p in pieces]
+            yield pa.RecordBatch.from_arrays([pa.array([label] * len(pieces), pa.int32()), pa.array(order, pa.int64()), pa.array(pieces, pa.binary())], ["label", "order", "piece"])
+
+
+def _measured(model: CompressionModel):
+    """How each labelled text packs, over its whole length; texts without any bytes have no row."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        compressors = model.compressors()
+        for batch in batches:
+            found = [(label, packing(compressors, _pieces((text.as_py() or "").encode()))) for label, text in zip(batch.column("label").to_pylist(), batch.column("text"))]
+            labels, measures = zip(*((label, m.tolist()) for label, m in found if m is not None)) if any(m is not None for _, m in found) else ((), ())
+            yield pa.RecordBatch.from_arrays([pa.array(labels, pa.int32()), pa.array(measures, pa.list_(pa.float64()))], ["label", "measures"])
+
+    return run
 
 
 def fit(docs: DataFrame, labels: DataFrame, learn: Column, per_label: int = 1500, dictionary_bytes: int = 400 << 10, id_col: str = "doc_id", text: str = "text", label: str = "quality") -> CompressionModel:
-    """Learn from at most ``per_label`` good and as many bad texts among the labels where ``learn`` holds."""
+    """Learn from at most ``per_label`` good and as many bad texts among the labels where ``learn`` holds.
+
+    Whole texts count: the dictionaries draw on all pieces of half of them, each piece as likely
+    as any other, and the calibration packs the other half from end to end. Only the pieces of
+    the dictionaries and a few numbers for each text reach the driver.
+    """
     chosen, counts = sampled_ids(labels.where(learn), (F.col(f"`{label}`") == 1).cast("int"), per_label, id_col)
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.col(f"`{text}`").alias("text"))
     # At most 2 * per_label ids.
-    rows = texts.join(F.broadcast(chosen), "id").select("label", "id", "text").mapInArrow(_sample_pieces, "label int, id long, pieces array<binary>")
-    rows = rows.orderBy("id").collect()
-    packed = {v: [[bytes(p) for p in r.pieces] for r in rows if r.label == v] for v in (0, 1)}
-    if not packed[0] or not packed[1]:
+    rows = written(texts.join(F.broadcast(chosen), "id").select("label", "text", (F.xxhash64("id") % 2 == 0).alias("packed")), "labelled")
+    sides = {(r.label, r.packed) for r in rows.select("label", "packed").distinct().collect()}
+    if {v for v, _ in sides} != {0, 1}:
         share = (counts.get(1, 0) + 1) / (sum(counts.values()) + 2)
         return CompressionModel(b"", b"", np.zeros(4), np.array([0.0, 0.0, 0.0, 0.0, math.log(share / (1 - share))]))
 
-    dictionaries = [_dictionary([p for pieces in packed[v][::2] for p in pieces], dictionary_bytes) for v in (1, 0)]
-    model = CompressionModel(*dictionaries, np.zeros(4), np.zeros(5))
-    compressors = model.compressors()
-    measured = {v: [m for p in packed[v][1::2] or packed[v] if (m := packing(compressors, p)) is not None] for v in (0, 1)}
-    x = np.array(measured[0] + measured[1]).reshape(-1, 4)
-    y = np.repeat([0.0, 1.0], [len(measured[0]), len(measured[1])])
-    weight = np.repeat([counts[v] / max(1, len(measured[v])) for v in (0, 1)], [len(measured[0]), len(measured[1])])
+    def half(packed: bool) -> DataFrame:
+        """One half of each label's texts; all of them where that half is empty."""
+        whole = [v for v in (0, 1) if (v, packed) not in sides]
+        return rows.where((F.col("packed") == packed) | F.col("label").isin(whole)).select("label", "text")
+
+    pieces = half(True).mapInArrow(_hashed_pieces, "label int, order long, piece binary")
+    model = CompressionModel(*(_dictionary(pieces.where(F.col("label") == v), dictionary_bytes) for v in (1, 0)), np.zeros(4), np.zeros(5))
+    measured = half(False).mapInArrow(_measured(model), "label int, measures array<double>").orderBy("label", "measures").collect()
+    y = np.array([r.label for r in measured], int)
+    x = np.array([r.measures for r in measured]).reshape(-1, 4)
+    weight = np.array([counts[0], counts[1]])[y] / np.maximum(np.bincount(y, minlength=2), 1)[y]
     model.mean, model.weights = _logistic(x, y, weight)
     return model
 
 
-def _dictionary(pieces: list[bytes], size: int) -> bytes:
-    """Plain text as a dictionary: an even choice of pieces, the whole size long where there is enough."""
-    step = max(1.0, len(pieces) * PIECE_BYTES / size)
-    return b"".join(pieces[int(i * step)] for i in range(int(len(pieces) / step)))[:size]
+def _dictionary(pieces: DataFrame, size: int) -> bytes:
+    """Plain text as a dictionary: pieces drawn by hash, the whole size long where there is enough."""
+    drawn = pieces.orderBy("order", "piece").limit(2 * size // PIECE_BYTES).collect()
+    return b"".join(bytes(r.piece) for r in drawn)[:size]
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
