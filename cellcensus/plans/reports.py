@@ -23,6 +23,7 @@ from cellcensus.operators import analytics as A
 from cellcensus.operators import checks as C
 from cellcensus.operators import delivery_quality as Q
 from cellcensus.operators import movement as M
+from cellcensus.operators import nearest as N
 from cellcensus.operators import spatial as S
 from cellcensus.operators.prepare import (
     country_features,
@@ -237,6 +238,13 @@ def cells_outside_units(spark: SparkSession, base_dir: str) -> DataFrame:
     return S.cells_outside_units(Warehouse(base_dir).stored_cells(spark), stored_units(spark, base_dir))
 
 
+def nearest_unit_of_outside_cells(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The nearest unit of each stored cell that lies in none, such as one just off the coast."""
+    units = stored_units(spark, base_dir)
+    outside = S.cells_outside_units(Warehouse(base_dir).stored_cells(spark), units)
+    return N.nearest_units(outside, units)
+
+
 def cells_in_several_units(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cells that two or more accepted units contain."""
     return S.cells_in_several_units(Warehouse(base_dir).stored_cells(spark), stored_units(spark, base_dir))
