@@ -120,3 +120,19 @@ def unit_user_revisions(events: DataFrame, cell_units: DataFrame) -> DataFrame:
     so_far = F.sum("added").over(Window.partitionBy("lau_id", "date").orderBy("delivery_day"))
     counts = added.withColumn("new_count", so_far).where(F.col("delivery_day") > F.lit("0001-01-01").cast("date"))
     return counts.join(names, "lau_id").select("delivery_day", "lau_id", "lau_name", "date", (F.col("new_count") - F.col("added")).alias("old_count"), "new_count")
+
+
+def unit_occupancy(last_seen: DataFrame, units: DataFrame, hours: int = 24) -> DataFrame:
+    """``lau_id, lau_name, user_count``: users now in each unit, zero for none.
+
+    ``last_seen`` has each user's latest ``last_time`` in each ``lau_id``, null for outside all
+    units. A user is in the unit they were last seen in, or in all of them if several units have
+    that same time. Users last seen ``hours`` or more before the newest time of all are nowhere.
+    """
+    newest = last_seen.agg(F.max("last_time").cast("string")).first()[0]
+    limit = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    # Older times can't be a user's place now, so they go before the shuffle.
+    recent = last_seen.where(F.col("lau_id").isNotNull() & (F.col("last_time") > limit))
+    latest = recent.withColumn("latest", F.max("last_time").over(Window.partitionBy("user_id"))).where("last_time = latest")
+    counts = latest.groupBy("lau_id").agg(F.count("*").alias("user_count"))
+    return units.select("lau_id", "lau_name").join(counts, "lau_id", "left").select("lau_id", "lau_name", F.coalesce("user_count", F.lit(0)).cast("long").alias("user_count"))

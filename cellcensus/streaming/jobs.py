@@ -26,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellcensus.functions.timeparse import hour_of
 from cellcensus.operators import checks as C
+from cellcensus.operators.movement import unit_occupancy
 from cellcensus.plans.loading import assign_event_ids
 from cellcensus.schemas import RAW_CELLS, RAW_EVENTS
 from cellcensus.session import broadcast_if_small, materialize
@@ -173,6 +174,46 @@ def stream_unique_users_per_unit(
     return _start(agg.writeStream.outputMode("update").foreachBatch(_log_updates(log_path)), checkpoint, available_now)
 
 
+LAST_SEEN = T.StructType(
+    [T.StructField("user_id", T.BinaryType()), T.StructField("lau_id", T.StringType()), T.StructField("last_time", T.TimestampNTZType())]
+)
+
+
+def stream_unit_occupancy(
+    spark: SparkSession, source: str, cell_units: DataFrame, units: DataFrame, output: str, checkpoint: str, hours: int = 24,
+    available_now: bool = True, files_per_trigger: int = FILES_PER_TRIGGER,
+) -> StreamingQuery:
+    """Keep a count of the users who are now in each unit (see ``unit_occupancy``).
+
+    The state holds when each user was last seen in each unit. Such a time only moves forward, so
+    late and repeated events change nothing. Each micro-batch logs the times it moved under
+    ``last_seen`` and writes the counts that then hold under ``counts``; a retried batch writes
+    both again. ``read_unit_occupancy`` reads the newest counts.
+    """
+    lookup = materialize(cell_units.select("cell_id", "lau_id"))
+    lookup = broadcast_if_small(lookup, F.octet_length("cell_id") + F.octet_length("lau_id") + F.lit(32))
+    units = materialize(units.select("lau_id", "lau_name"))
+    accepted = _accepted(delivery_stream(spark, source, files_per_trigger=files_per_trigger))
+    # Events outside all units stay, because they too tell what time it is.
+    seen = accepted.select("user_id", "cell_id", "timestamp").join(lookup, "cell_id", "left")
+    last = seen.groupBy("user_id", "lau_id").agg(F.max("timestamp").alias("last_time"))
+    log = f"{output}/last_seen"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        _log_updates(log)(batch, batch_id)
+        times = read_latest_counts(spark, log, ["user_id", "lau_id"], "last_time", LAST_SEEN)
+        _log_updates(f"{output}/counts")(unit_occupancy(times, units, hours), batch_id)
+
+    return _start(last.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+
+
+def read_unit_occupancy(spark: SparkSession, output: str) -> DataFrame:
+    """The counts that the last micro-batch of ``stream_unit_occupancy`` wrote."""
+    counts = spark.read.parquet(f"{output}/counts")
+    newest = counts.agg(F.max("batch_id")).first()[0]
+    return counts.where(F.col("batch_id") == newest).drop("batch_id")
+
+
 # ---------------------------------------------------------------- ingest
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from cellcensus.operators import analytics as A
 from cellcensus.operators.checks import accepted_events, validate_events
+from cellcensus.operators.movement import unit_occupancy
 from cellcensus.sinks.store import Store
 from cellcensus.sources.deliveries import day_directory
 from cellcensus.streaming import jobs
@@ -132,3 +133,25 @@ def test_unit_stream_equals_batch(spark, folders):
     want = A.unit_user_counts(accepted_events(all_raw(spark)), lookup)
     cols = ("lau_id", "lau_name", "date", "unique_user_count")
     assert bag(got, *cols) == bag(want, *cols) and got.count() > 0
+
+
+def test_unit_occupancy_ignores_late_events_and_survives_restart(spark, folders):
+    # Made-up places: c1 and c2 lie in one unit each, c4 in both, c3 in none.
+    lookup = spark.createDataFrame([("c1", "1"), ("c2", "2"), ("c4", "1"), ("c4", "2")], "cell_id string, lau_id string")
+    units = spark.createDataFrame([("1", "One"), ("2", "Two"), ("3", "Three")], "lau_id string, lau_name string")
+
+    def run(hours=24):
+        jobs.run_to_end(jobs.stream_unit_occupancy(spark, folders["src"], lookup, units, folders["out"], folders["ck"], hours))
+        return {r.lau_id: r.user_count for r in jobs.read_unit_occupancy(spark, folders["out"]).collect()}
+
+    deliver(spark, folders["src"], DAYS[0])
+    assert run() == {"1": 1, "2": 1, "3": 0}
+    deliver(spark, folders["src"], DAYS[1])
+    # a moved to c2; b and d were last seen over 24 hours before.
+    assert run() == {"1": 0, "2": 1, "3": 0}
+    deliver(spark, folders["src"], DAYS[2])
+    # The late event of a doesn't move them back, and e comes too late to count.
+    assert run() == {"1": 0, "2": 1, "3": 0}
+    times = jobs.read_latest_counts(spark, folders["out"] + "/last_seen", ["user_id", "lau_id"], "last_time", jobs.LAST_SEEN)
+    wider = {r.lau_id: r.user_count for r in unit_occupancy(times, units, 48).collect()}
+    assert wider == {"1": 2, "2": 3, "3": 0}
