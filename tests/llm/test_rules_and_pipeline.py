@@ -92,3 +92,11 @@ def test_windows_of_a_long_text_are_told_apart(documents, split_words):
     text = " ".join(str(i) for i in range(300_000)) + " 5 6 7"
     row = outliers.judged_texts(documents([text])).first()
     assert (row.n_words, row.n_repeat_words) == (300_003, 6)
+
+
+def test_token_budget_by_source_and_language(spark):
+    rows = [("web", "en", 6), ("web", "en", 2), ("web", None, 4), ("books", "en", 8)]
+    tokens = spark.createDataFrame(rows, "source string, lang string, n_tokens int")
+    got = [tuple(r) for r in corpus_pipeline.token_budget(tokens).collect()]
+    assert got == [("books", "en", 1, 8, 0.4), ("web", None, 1, 4, 0.2), ("web", "en", 2, 8, 0.4)]
+    assert corpus_pipeline.token_budget(tokens.limit(0)).count() == 0
