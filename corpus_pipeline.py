@@ -78,3 +78,19 @@ def run(spark: SparkSession, base_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, base_dir), name.replace(" ", "-"))
     return docs
+
+
+def token_budget(tokens: DataFrame) -> DataFrame:
+    """``source, lang, document_count, token_count, token_share``: what each source and language adds to the corpus.
+
+    ``tokens`` is the result of ``run``. The share is of all tokens. Rows without a source or a
+    language form groups of their own.
+    """
+    counts = tokens.groupBy("source", "lang").agg(F.count("*").alias("document_count"), F.sum("n_tokens").alias("token_count"))
+    total = counts.agg(F.sum("token_count")).first()[0]
+    return counts.withColumn("token_share", F.col("token_count") / F.lit(total)).orderBy("source", "lang")
+
+
+def document_token_budget(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens by source and language after all stages, to plan a training mixture."""
+    return token_budget(run(spark, base_dir))
