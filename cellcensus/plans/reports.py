@@ -22,6 +22,7 @@ from cellcensus.functions.timeparse import date_param
 from cellcensus.operators import analytics as A
 from cellcensus.operators import checks as C
 from cellcensus.operators import delivery_quality as Q
+from cellcensus.operators import disclosure
 from cellcensus.operators import movement as M
 from cellcensus.operators import nearest as N
 from cellcensus.operators import spatial as S
@@ -466,6 +467,12 @@ def unit_daily_flows(spark: SparkSession, base_dir: str) -> DataFrame:
     return flows.orderBy("date", "from_lau_id", "to_lau_id")
 
 
+def publishable_flows(spark: SparkSession, base_dir: str, smallest: int = disclosure.SMALLEST_SHOWN) -> DataFrame:
+    """The daily flows between units and their totals, with small counts and all that would reveal them hidden."""
+    flows = A.unit_daily_flows(Warehouse(base_dir).stored_events(spark), stored_cell_units(spark, base_dir))
+    return disclosure.publishable_flows(flows, smallest).orderBy("date", "from_lau_id", "to_lau_id")
+
+
 def users_by_home_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users at home in each accepted unit, zero for none, beside its census population."""
     w = Warehouse(base_dir)
