@@ -25,6 +25,7 @@ from cellcensus.operators import delivery_quality as Q
 from cellcensus.operators import disclosure
 from cellcensus.operators import movement as M
 from cellcensus.operators import nearest as N
+from cellcensus.operators import regions
 from cellcensus.operators import spatial as S
 from cellcensus.operators.prepare import (
     country_features,
@@ -473,6 +474,13 @@ def publishable_flows(spark: SparkSession, base_dir: str, smallest: int = disclo
     return disclosure.publishable_flows(flows, smallest).orderBy("date", "from_lau_id", "to_lau_id")
 
 
+def mobility_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The region of each accepted unit, so that people mostly move within regions, for planning across unit borders."""
+    units = stored_units(spark, base_dir)
+    flows = A.unit_daily_flows(Warehouse(base_dir).stored_events(spark), stored_cell_units(spark, base_dir, units))
+    return regions.mobility_regions(flows, units).orderBy("lau_id")
+
+
 def users_by_home_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users at home in each accepted unit, zero for none, beside its census population."""
     w = Warehouse(base_dir)
