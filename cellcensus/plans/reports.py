@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from cellcensus.catalog import Warehouse
 from cellcensus.functions.timeparse import date_param
 from cellcensus.operators import analytics as A
+from cellcensus.operators import borders
 from cellcensus.operators import checks as C
 from cellcensus.operators import delivery_quality as Q
 from cellcensus.operators import disclosure
@@ -481,6 +482,11 @@ def mobility_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return regions.mobility_regions(flows, units).orderBy("lau_id")
 
 
+def unit_neighbours(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The accepted units that each one borders on, with the length of the border, to smooth counts over neighbours."""
+    return borders.unit_neighbours(stored_units(spark, base_dir)).orderBy("lau_id", "neighbour_id")
+
+
 def users_by_home_unit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Users at home in each accepted unit, zero for none, beside its census population."""
     w = Warehouse(base_dir)
