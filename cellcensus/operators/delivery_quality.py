@@ -9,6 +9,9 @@ from cellcensus.operators.checks import accepted_events, plan_cell_checks, too_l
 from cellcensus.schemas import CELL_ID_MAX, DEFAULT_COUNTRY
 from cellcensus.sources.deliveries import delivery_day_column
 
+#: Delivered rows that one task compares at a time, on average.
+ROWS_A_TASK = 500_000
+
 
 def late_event_summary(raw_events: DataFrame) -> DataFrame:
     """``delivery_day, lateness_days, event_count`` over accepted events.
@@ -25,12 +28,14 @@ def late_event_summary(raw_events: DataFrame) -> DataFrame:
 def duplicate_delivery_report(raw_events: DataFrame) -> DataFrame:
     """``delivery_day, row_count, distinct_row_count, duplicate_count`` per delivery day.
 
-    Rows compare on every delivered column, nulls equal to nulls. Identical rows
-    are collapsed by a grouped aggregate with map-side combining, so a row that
-    repeats very often never lands in one task as many rows.
+    Rows compare on every delivered column, nulls equal to nulls. Most rows are distinct, so
+    grouping them where they are read would hold whole file splits in memory. They are dealt
+    to tasks of about ``ROWS_A_TASK`` rows instead, as many tasks as the table needs. A row that
+    repeats very often streams through one task, which keeps it once.
     """
     cols = raw_events.columns
-    groups = raw_events.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    tasks = raw_events.count() // ROWS_A_TASK + 1
+    groups = raw_events.repartition(tasks, *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_day = groups.groupBy(delivery_day_column().alias("delivery_day")).agg(
         F.sum("_n").alias("row_count"), F.count(F.lit(1)).alias("distinct_row_count")
     )
