@@ -7,7 +7,7 @@ many tasks, and only one row for each of the user's hours comes together in one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellcensus.functions.timeparse import hour_of
@@ -122,17 +122,42 @@ def unit_user_revisions(events: DataFrame, cell_units: DataFrame) -> DataFrame:
     return counts.join(names, "lau_id").select("delivery_day", "lau_id", "lau_name", "date", (F.col("new_count") - F.col("added")).alias("old_count"), "new_count")
 
 
-def unit_occupancy(last_seen: DataFrame, units: DataFrame, hours: int = 24) -> DataFrame:
+def within_hours(newest: str | None, hours: int) -> Column:
+    """Whether ``last_time`` is less than ``hours`` before ``newest``."""
+    return F.col("last_time") > F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(hours)} HOURS")
+
+
+def unit_moves(seen: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """``user_id, lau_id, last_time, change``: 1 for each unit that a user came into, -1 for each they left.
+
+    ``seen`` has new times of users in units and ``before`` the earlier arrivals of these users.
+    A user is in the unit of their latest time, or in all units with that time. So older times
+    move nobody, and the sum of all changes of a unit is the number of users in it.
+    """
+    times = seen.select("user_id", "lau_id", "last_time", F.lit(None).cast("timestamp_ntz").alias("old"))
+    if before is not None:
+        times = times.unionByName(before.select("user_id", "lau_id", "last_time", F.col("last_time").alias("old")))
+    user = Window.partitionBy("user_id")
+    times = times.groupBy("user_id", "lau_id").agg(F.max("last_time").alias("last_time"), F.max("old").alias("old"))
+    times = times.select("*", F.max("last_time").over(user).alias("latest"), F.max("old").over(user).alias("latest_old"))
+    came = F.when(F.col("last_time") == F.col("latest"), F.struct("last_time", F.lit(1).alias("change")))
+    left = F.when(F.col("old") == F.col("latest_old"), F.struct(F.col("old").alias("last_time"), F.lit(-1).alias("change")))
+    moved = times.where(F.col("old").isNull() | (F.col("old") != F.col("latest")))
+    return moved.select("user_id", "lau_id", F.inline(F.array_compact(F.array(came, left))))
+
+
+def unit_occupancy(last_seen: DataFrame, units: DataFrame, hours: int = 24, newest: str | None = None) -> DataFrame:
     """``lau_id, lau_name, user_count``: users now in each unit, zero for none.
 
     ``last_seen`` has each user's latest ``last_time`` in each ``lau_id``, null for outside all
-    units. A user is in the unit they were last seen in, or in all of them if several units have
-    that same time. Users last seen ``hours`` or more before the newest time of all are nowhere.
+    units, or the rows of ``unit_moves``, which need no shuffle of users. A user is in the unit
+    they were last seen in, or in all of them if several units have that same time. Users last
+    seen ``hours`` or more before the newest time of all, or before ``newest``, are nowhere.
     """
-    newest = last_seen.agg(F.max("last_time").cast("string")).first()[0]
-    limit = F.lit(newest).cast("timestamp_ntz") - F.expr(f"INTERVAL {int(hours)} HOURS")
+    if newest is None:
+        newest = last_seen.agg(F.max("last_time").cast("string")).first()[0]
     # Older times can't be a user's place now, so they go before the shuffle.
-    recent = last_seen.where(F.col("lau_id").isNotNull() & (F.col("last_time") > limit))
-    latest = recent.withColumn("latest", F.max("last_time").over(Window.partitionBy("user_id"))).where("last_time = latest")
-    counts = latest.groupBy("lau_id").agg(F.count("*").alias("user_count"))
+    recent = last_seen.where(F.col("lau_id").isNotNull() & within_hours(newest, hours))
+    moves = recent if "change" in recent.columns else unit_moves(recent)
+    counts = moves.groupBy("lau_id").agg(F.sum("change").alias("user_count"))
     return units.select("lau_id", "lau_name").join(counts, "lau_id", "left").select("lau_id", "lau_name", F.coalesce("user_count", F.lit(0)).cast("long").alias("user_count"))

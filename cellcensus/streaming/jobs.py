@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cellcensus.functions.timeparse import hour_of
 from cellcensus.operators import checks as C
-from cellcensus.operators.movement import unit_occupancy
+from cellcensus.operators.movement import unit_moves, unit_occupancy, within_hours
 from cellcensus.plans.loading import assign_event_ids
 from cellcensus.schemas import RAW_CELLS, RAW_EVENTS
 from cellcensus.session import broadcast_if_small, materialize
@@ -78,14 +78,16 @@ def _log_updates(log_path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _read_log(spark: SparkSession, log_path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])).parquet(log_path)
+
+
 def read_latest_counts(
     spark: SparkSession, log_path: str, keys: list[str], value: str, schema: T.StructType
 ) -> DataFrame:
     """Current counts from an update log: the largest logged value per group."""
     try:
-        log = spark.read.schema(T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])).parquet(
-            log_path
-        )
+        log = _read_log(spark, log_path, schema)
     except AnalysisException as exc:
         if is_missing_path(exc):
             return spark.createDataFrame([], schema)
@@ -177,6 +179,7 @@ def stream_unique_users_per_unit(
 LAST_SEEN = T.StructType(
     [T.StructField("user_id", T.BinaryType()), T.StructField("lau_id", T.StringType()), T.StructField("last_time", T.TimestampNTZType())]
 )
+MOVES = T.StructType([*LAST_SEEN.fields, T.StructField("change", T.IntegerType())])
 
 
 def stream_unit_occupancy(
@@ -185,10 +188,13 @@ def stream_unit_occupancy(
 ) -> StreamingQuery:
     """Keep a count of the users who are now in each unit (see ``unit_occupancy``).
 
-    The state holds when each user was last seen in each unit. Such a time only moves forward, so
-    late and repeated events change nothing. Each micro-batch logs the times it moved under
-    ``last_seen`` and writes the counts that then hold under ``counts``; a retried batch writes
-    both again. ``read_unit_occupancy`` reads the newest counts.
+    Each micro-batch logs when it saw each user in each unit under ``last_seen``, and under
+    ``moves`` which units users came into and left by that. The counts that then hold are sums of
+    these moves, so a batch looks up and shuffles only its own users, however many others there
+    are. It writes them under ``counts``; ``read_unit_occupancy`` reads the newest.
+
+    A user's latest time only moves forward, so late and repeated events change nothing. A start
+    derives its first moves from all of ``last_seen``, and a retried batch writes its logs again.
     """
     lookup = materialize(cell_units.select("cell_id", "lau_id"))
     lookup = broadcast_if_small(lookup, F.octet_length("cell_id") + F.octet_length("lau_id") + F.lit(32))
@@ -196,15 +202,30 @@ def stream_unit_occupancy(
     accepted = _accepted(delivery_stream(spark, source, files_per_trigger=files_per_trigger))
     # Events outside all units stay, because they too tell what time it is.
     seen = accepted.select("user_id", "cell_id", "timestamp").join(lookup, "cell_id", "left")
-    last = seen.groupBy("user_id", "lau_id").agg(F.max("timestamp").alias("last_time"))
     log = f"{output}/last_seen"
+    run: dict[str, str | None] = {"moves": None, "newest": None}
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        _log_updates(log)(batch, batch_id)
-        times = read_latest_counts(spark, log, ["user_id", "lau_id"], "last_time", LAST_SEEN)
-        _log_updates(f"{output}/counts")(unit_occupancy(times, units, hours), batch_id)
-
-    return _start(last.writeStream.outputMode("update").foreachBatch(write), checkpoint, available_now)
+        _log_updates(log)(batch.groupBy("user_id", "lau_id").agg(F.max("timestamp").alias("last_time")), batch_id)
+        times, batch_of = _read_log(spark, log, LAST_SEEN), F.col("batch_id")
+        times = times.where(batch_of <= batch_id if run["moves"] is None else batch_of == batch_id)
+        newest = F.greatest(F.max("last_time"), F.lit(run["newest"]).cast("timestamp_ntz"))
+        run["newest"] = times.agg(newest.cast("string")).first()[0]
+        recent = within_hours(run["newest"], hours)
+        times, before = times.where(F.col("lau_id").isNotNull() & recent), None
+        if run["moves"] is None:
+            run["moves"] = f"{output}/moves/start={batch_id}"
+        else:
+            # Short keys find the users; if two users share one, the other has no new time and doesn't move.
+            key = F.xxhash64("user_id").alias("user_key")
+            users = broadcast_if_small(times.select(key).distinct(), F.lit(16))
+            before = _read_log(spark, run["moves"], MOVES).where((batch_of < batch_id) & (F.col("change") == 1) & recent)
+            before = before.select("*", key).join(users, "user_key", "left_semi")
+        _log_updates(run["moves"])(unit_moves(times, before), batch_id)
+        moves = _read_log(spark, run["moves"], MOVES).where(batch_of <= batch_id)
+        _log_updates(f"{output}/counts")(unit_occupancy(moves, units, hours, run["newest"]), batch_id)
+
+    return _start(seen.writeStream.foreachBatch(write), checkpoint, available_now)
 
 
 def read_unit_occupancy(spark: SparkSession, output: str) -> DataFrame:

@@ -155,3 +155,25 @@ def test_unit_occupancy_ignores_late_events_and_survives_restart(spark, folders)
     times = jobs.read_latest_counts(spark, folders["out"] + "/last_seen", ["user_id", "lau_id"], "last_time", jobs.LAST_SEEN)
     wider = {r.lau_id: r.user_count for r in unit_occupancy(times, units, 48).collect()}
     assert wider == {"1": 2, "2": 3, "3": 0}
+
+
+def test_unit_occupancy_follows_moves_over_many_batches(spark, folders):
+    # Made-up places: c1 and c2 lie in one unit each, c4 in both.
+    lookup = spark.createDataFrame([("c1", "1"), ("c2", "2"), ("c4", "1"), ("c4", "2")], "cell_id string, lau_id string")
+    units = spark.createDataFrame([("1", "One"), ("2", "Two")], "lau_id string, lau_name string")
+    steps = [
+        ([(f"u{i}".encode(), "c1", "2024-10-21 08:00:00") for i in range(50)], (50, 0)),
+        ([(b"u0", "c2", "2024-10-21 09:00:00"), (b"u1", "c2", "2024-10-21 08:00:00")], (49, 2)),
+        ([(b"u0", "c1", "2024-10-21 08:30:00"), (b"u2", "c4", "2024-10-21 10:00:00")], (49, 3)),
+        ([(b"u0", "c1", "2024-10-21 11:00:00"), (b"u2", "c1", "2024-10-21 10:00:00")], (50, 2)),
+        ([(b"u3", "c3", "2024-10-22 08:30:00")], (2, 1)),
+    ]
+    for number, (rows, _) in enumerate(steps):
+        path = day_directory(folders["src"], DAYS[0] + dt.timedelta(number))
+        spark.createDataFrame([(*r, None, "DATA") for r in rows], EV).coalesce(1).write.parquet(path)
+    jobs.run_to_end(jobs.stream_unit_occupancy(spark, folders["src"], lookup, units, folders["out"], folders["ck"], files_per_trigger=1))
+    counts = {(r.batch_id, r.lau_id): r.user_count for r in spark.read.parquet(folders["out"] + "/counts").collect()}
+    assert counts == {(n, u): c for n, (_, both) in enumerate(steps) for u, c in zip("12", both)}
+    # A batch logs the moves of its own users only.
+    moves = spark.read.parquet(folders["out"] + "/moves").groupBy("batch_id").count().collect()
+    assert {r["batch_id"]: r["count"] for r in moves} == {0: 50, 1: 3, 2: 3, 3: 2}
